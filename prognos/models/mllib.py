@@ -1,0 +1,61 @@
+"""Logistic regression and boosted trees on MLlib.
+
+Both take an ``ARRAY<DOUBLE>`` feature column (converted to an MLlib vector
+here) and add a ``score`` column: the model's probability of class 1.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
+                                       LogisticRegression, LogisticRegressionModel)
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_VEC = "_features_vec"
+
+
+def _with_vector(df: DataFrame, features_col: str) -> DataFrame:
+    return df.withColumn(_VEC, array_to_vector(F.col(features_col)))
+
+
+def fit_logistic(train: DataFrame, features_col: str = "features", label_col: str = "label",
+                 weight_col: str | None = "weight", C: float = 1.0, max_iter: int = 1000,
+                 tol: float = 1e-10) -> LogisticRegressionModel:
+    """L2-penalised logistic regression minimising
+    ``C * sum_i w_i * logloss_i + 0.5 * |b|^2`` (intercept unpenalised).
+
+    MLlib minimises ``sum_i w_i * logloss_i / sum_i w_i + regParam / 2 * |b|^2``,
+    so ``regParam = 1 / (C * sum_i w_i)`` gives the same minimiser; features
+    are not rescaled (``standardization=False``). The weight total is one
+    small aggregate over the training rows.
+    """
+    w = F.col(weight_col) if weight_col else F.lit(1.0)
+    total = train.agg(F.sum(w).alias("s")).first().s or 1.0
+    lr = LogisticRegression(featuresCol=_VEC, labelCol=label_col,
+                            weightCol=weight_col or "", regParam=1.0 / (C * total),
+                            elasticNetParam=0.0, standardization=False, fitIntercept=True,
+                            maxIter=max_iter, tol=tol, family="binomial")
+    if not weight_col:
+        lr.clear(lr.weightCol)
+    data = _with_vector(train, features_col).withColumn(label_col, F.col(label_col).cast("double"))
+    return lr.fit(data)
+
+
+def fit_boosted_trees(train: DataFrame, features_col: str = "features", label_col: str = "label",
+                      n_trees: int = 200, max_depth: int = 3, learning_rate: float = 0.05,
+                      seed: int = 42) -> GBTClassificationModel:
+    """Gradient-boosted trees for the log-loss (no row weights)."""
+    gbt = GBTClassifier(featuresCol=_VEC, labelCol=label_col, maxIter=n_trees,
+                        maxDepth=max_depth, stepSize=learning_rate, seed=seed,
+                        lossType="logistic", cacheNodeIds=True)
+    data = _with_vector(train, features_col).withColumn(label_col, F.col(label_col).cast("double"))
+    return gbt.fit(data)
+
+
+def score(model, df: DataFrame, features_col: str = "features", out_col: str = "score") -> DataFrame:
+    """Add ``out_col``, the probability of class 1, and drop MLlib's columns."""
+    scored = model.transform(_with_vector(df, features_col))
+    out = scored.withColumn(out_col, vector_to_array(F.col(model.getProbabilityCol()))[1])
+    return out.drop(_VEC, model.getProbabilityCol(), model.getRawPredictionCol(),
+                    model.getPredictionCol())
