@@ -14,6 +14,16 @@ from pyspark.sql import functions as F
 
 _VEC = "_features_vec"
 
+# Rows per partition of the data MLlib iterates over. Iterative fits run one
+# job per iteration, so small inputs should not be spread over many tasks.
+ROWS_PER_PARTITION = 200_000
+
+
+def compact(df: DataFrame, rows: int) -> DataFrame:
+    """Coalesce to about ``rows / ROWS_PER_PARTITION`` partitions (no shuffle)."""
+    target = max(1, -(-rows // ROWS_PER_PARTITION))
+    return df.coalesce(target) if target < df.rdd.getNumPartitions() else df
+
 
 def _with_vector(df: DataFrame, features_col: str) -> DataFrame:
     return df.withColumn(_VEC, array_to_vector(F.col(features_col)))
@@ -31,7 +41,8 @@ def fit_logistic(train: DataFrame, features_col: str = "features", label_col: st
     small aggregate over the training rows.
     """
     w = F.col(weight_col) if weight_col else F.lit(1.0)
-    total = train.agg(F.sum(w).alias("s")).first().s or 1.0
+    sums = train.agg(F.sum(w).alias("s"), F.count(F.lit(1)).alias("n")).first()
+    total = sums.s or 1.0
     lr = LogisticRegression(featuresCol=_VEC, labelCol=label_col,
                             weightCol=weight_col or "", regParam=1.0 / (C * total),
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
@@ -39,7 +50,7 @@ def fit_logistic(train: DataFrame, features_col: str = "features", label_col: st
     if not weight_col:
         lr.clear(lr.weightCol)
     data = _with_vector(train, features_col).withColumn(label_col, F.col(label_col).cast("double"))
-    return lr.fit(data)
+    return lr.fit(compact(data, sums.n))
 
 
 def fit_boosted_trees(train: DataFrame, features_col: str = "features", label_col: str = "label",
@@ -50,7 +61,7 @@ def fit_boosted_trees(train: DataFrame, features_col: str = "features", label_co
                         maxDepth=max_depth, stepSize=learning_rate, seed=seed,
                         lossType="logistic", cacheNodeIds=True)
     data = _with_vector(train, features_col).withColumn(label_col, F.col(label_col).cast("double"))
-    return gbt.fit(data)
+    return gbt.fit(compact(data, data.count()))
 
 
 def score(model, df: DataFrame, features_col: str = "features", out_col: str = "score") -> DataFrame:

@@ -432,6 +432,13 @@ def _update_stopping(s: dict, cfg: NetworkConfig, loss, val_loss, val_acc,
     return s["stopped"]
 
 
+def _padded(features: Column, width: int) -> Column:
+    """Right-pad with zeros to ``width``: fits whose training rows lack a
+    category have shorter vectors; within a task the layout is unchanged."""
+    missing = F.greatest(F.lit(width) - F.size(features), F.lit(0))
+    return F.concat(features, F.array_repeat(F.lit(0.0), missing))
+
+
 def train(rows: DataFrame, cfg: NetworkConfig, n_features: int, tasks: list[int] | None = None,
           features_col: str = "features", label_col: str = "label",
           weight_col: str | None = None, monitor_col: str | None = None,
@@ -450,7 +457,7 @@ def train(rows: DataFrame, cfg: NetworkConfig, n_features: int, tasks: list[int]
     tasks = tasks or [0]
     prepared = rows.select(
         (F.col(task_col) if task_col else F.lit(0)).cast("int").alias("task"),
-        F.col(features_col).cast("array<double>").alias("features"),
+        _padded(F.col(features_col).cast("array<double>"), n_features).alias("features"),
         F.col(label_col).cast("double").alias("label"),
         (F.col(weight_col) if weight_col else F.lit(1.0)).cast("double").alias("weight"),
         (F.coalesce(F.col(monitor_col), F.lit(False)) if monitor_col else F.lit(False)).alias("monitor"),
@@ -503,3 +510,31 @@ def history_frame(spark, trained: TrainedNetworks, names: dict[int, str] | None
              h["val_accuracy"], h["accuracy"], h["precision"], h["recall"], h["auc_200"],
              trained.epochs_run.get(h["task"])) for h in trained.history]
     return spark.createDataFrame(rows, schema)
+
+
+def score_by_task(params: dict[int, list[np.ndarray]], features: Column | str,
+                  task: Column | str) -> Column:
+    """Probability of class 1 from the network of each row's task (many
+    networks scored in one pass; rows of unknown tasks get null)."""
+    packed = {int(t): params_to_json(p) for t, p in params.items()}
+
+    @pandas_udf(T.DoubleType())
+    def _score(feats: pd.Series, tasks: pd.Series) -> pd.Series:
+        out = np.full(len(feats), np.nan)
+        if len(feats) == 0:
+            return pd.Series(out)
+        cache = {}
+        task_arr = tasks.to_numpy()
+        for t in np.unique(task_arr):
+            if int(t) not in packed:
+                continue
+            idx = np.nonzero(task_arr == t)[0]
+            weights = cache.setdefault(int(t), params_from_json(packed[int(t)]))
+            x = np.array(feats.iloc[idx].tolist(), dtype=np.float64)
+            out[idx] = forward(weights, x)
+        return pd.Series(out)
+
+    f = F.col(features) if isinstance(features, str) else features
+    t = F.col(task) if isinstance(task, str) else task
+    s = _score(f, t)
+    return F.when(~F.isnan(s), s)

@@ -17,21 +17,23 @@ from prognos.models.mlp import NetworkConfig
 from prognos.operators import features as FE
 from prognos.operators import splits as SP
 from prognos.operators.profile import class_weights, distinct_cases
+from prognos.session import pin
 from prognos.sources import tables
 
 
 def split_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct cases with their ``split``; persisted because every model job
-    reads it several times (it is deterministic, so a lost block is rebuilt
-    identically)."""
+    """Distinct cases with their ``split``, checkpointed because every model
+    job reads it several times."""
     cases = distinct_cases(tables.cohort_cases(spark, data_dir))
-    return SP.train_val_test_split(cases).persist(StorageLevel.MEMORY_AND_DISK)
+    return pin(SP.train_val_test_split(cases))
 
 
 def feature_width(stats: DataFrame, numeric: bool, interactions: bool) -> int:
-    """Length of the feature vector implied by fitted statistics (one row)."""
-    row = stats.select(*[F.size(f"{m}_vocab").alias(m) for m in L.MARKERS]).first()
-    return int(numeric) + sum(row[m] for m in L.MARKERS) + (len(FE.INTERACTION_NAMES) if interactions else 0)
+    """Length of the longest feature vector implied by fitted statistics (one
+    row per fit; folds may see different categories)."""
+    total = sum((F.size(f"{m}_vocab") for m in L.MARKERS[1:]), F.size(f"{L.MARKERS[0]}_vocab"))
+    widest = stats.agg(F.max(total).alias("w")).first().w or 0
+    return int(numeric) + int(widest) + (len(FE.INTERACTION_NAMES) if interactions else 0)
 
 
 def prepared_features(split: DataFrame, numeric: bool = True, interactions: bool = False,
@@ -45,7 +47,7 @@ def prepared_features(split: DataFrame, numeric: bool = True, interactions: bool
     width = feature_width(stats, numeric, interactions)
     feats = FE.assemble(base, stats, numeric=FE.NUMERIC if numeric else None,
                         interactions=interactions)
-    return feats.withColumn("label", F.col(L.TARGET).cast("int")), width
+    return pin(feats.withColumn("label", F.col(L.TARGET).cast("int"))), width
 
 
 def with_balanced_weights(df: DataFrame, fit_filter, label_col: str = "label",

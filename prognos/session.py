@@ -78,3 +78,11 @@ def new_run_path(spark: SparkSession, name: str) -> str:
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     run_id = f"{stamp}-{os.getpid()}-{uuid.uuid4().hex[:8]}"
     return f"{output_root(spark)}/{name}/run={run_id}"
+
+
+def pin(df):
+    """Materialise ``df`` with a reliable checkpoint in the shared checkpoint
+    folder: later steps read the written rows instead of recomputing (and
+    re-planning) the whole lineage, and a lost executor cannot change them."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
