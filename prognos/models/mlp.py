@@ -102,7 +102,12 @@ def _init_params(n_in: int, hidden: tuple[int, ...], rng: np.random.Generator) -
 
 
 def forward(params: list[np.ndarray], x: np.ndarray) -> np.ndarray:
-    """Probability of class 1 for each row of ``x`` (no dropout)."""
+    """Probability of class 1 for each row of ``x`` (no dropout). Rows
+    shorter than the network's input are right-padded with zeros, as in
+    training."""
+    width = params[0].shape[0]
+    if x.ndim == 2 and x.shape[1] < width:
+        x = np.hstack([x, np.zeros((x.shape[0], width - x.shape[1]))])
     h = x
     n_layers = len(params) // 2
     for i in range(n_layers):
@@ -324,6 +329,7 @@ def _make_partition_trainer(cfg_json: str, n_features: int, tasks: list[int],
                 if s["stopped"]:
                     continue
                 val = _validation_sums(s["params"], per_task[t])
+                s["validated"] = [p.copy() for p in s["params"]]
                 seen, loss_sum, stats = _local_epochs(s, per_task[t], cfg, t, epoch, n_ep, shard)
                 msg[t] = {"n": seen, "loss": loss_sum, "step": s["step"], "val": val,
                           "p": _pack(s["params"]), "m": _pack(s["m"]), "v": _pack(s["v"]),
@@ -340,10 +346,9 @@ def _make_partition_trainer(cfg_json: str, n_features: int, tasks: list[int],
                 if epoch > 0:
                     # Validation of the parameters reached after the previous round.
                     s["rows"][-1].update({"val_loss": val_loss, "val_accuracy": val_acc})
-                    if _update_stopping(s, cfg, None, val_loss, val_acc, sync_every, s["params"]):
+                    if _update_stopping(s, cfg, None, val_loss, val_acc, sync_every, s["validated"]):
                         continue
                 total = sum(e["n"] for e in entries)
-                prev = s["params"]
                 if total > 0:
                     for key in ("params", "m", "v"):
                         acc = None
@@ -362,7 +367,7 @@ def _make_partition_trainer(cfg_json: str, n_features: int, tasks: list[int],
                 row.update(_epoch_metrics(stats))
                 s["rows"].append(row)
                 if cfg.monitor == "loss":
-                    _update_stopping(s, cfg, train_loss, None, None, sync_every, prev)
+                    _update_stopping(s, cfg, train_loss, None, None, sync_every, s["params"])
             epoch += n_ep
 
         # Validate the last parameters of tasks that ran out of epochs.
