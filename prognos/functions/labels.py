@@ -40,6 +40,15 @@ MISSING_TOKENS = ["", "NA", "N/A", "NULL"]
 # the row of the earliest shard wins, then the lowest shard_row_id.
 SHARD_ORDER = ["train", "validate", "test"]
 
+# Codes of the clean values inside a packed winner key (0 is "missing").
+VALUE_CODES = ["0", "1", "M", "WT", "FAIL"]
+
+# Bit layout of the packed winner key: shard priority, row id, value code.
+# Comparing packed keys compares (shard, shard_row_id, value) in that order.
+ROW_ID_BITS = 58
+CODE_BITS = 3
+MAX_ROW_ID = (1 << ROW_ID_BITS) - 1
+
 # Quarantine reasons.
 MISSING_CASE_ID = "missing_case_id"
 INVALID_LABEL = "invalid_label"
@@ -94,3 +103,40 @@ def clean_value(label: Column) -> Column:
     """The clean label, or null when it means "no value"."""
     clean = clean_text(label)
     return F.when(~is_missing(clean), clean)
+
+
+def value_code(value: Column) -> Column:
+    """0 for a missing value, else 1 + position in ``VALUE_CODES``."""
+    expr = F.when(value.isNull(), F.lit(0))
+    for i, v in enumerate(VALUE_CODES):
+        expr = expr.when(value == F.lit(v), F.lit(i + 1))
+    return expr
+
+
+def code_value(code: Column) -> Column:
+    expr = F
+    for i, v in enumerate(VALUE_CODES):
+        expr = expr.when(code == F.lit(i + 1), F.lit(v))
+    return expr
+
+
+def packed_key(shard_no: Column, shard_row_id: Column, value: Column) -> Column:
+    """One BIGINT ordering rows like (shard_no, shard_row_id, value code), so
+    "first good row" is a plain ``min`` with a fixed-width buffer. Fails on a
+    row id above ``MAX_ROW_ID``."""
+    row_id = F.when((shard_row_id >= 0) & (shard_row_id <= F.lit(MAX_ROW_ID)), shard_row_id) \
+        .otherwise(F.raise_error(F.lit(f"shard_row_id outside 0..{MAX_ROW_ID}")).cast("long"))
+    return (F.shiftleft(shard_no.cast("long"), ROW_ID_BITS + CODE_BITS)
+            + F.shiftleft(row_id.cast("long"), CODE_BITS) + value_code(value).cast("long"))
+
+
+def key_shard_no(key: Column) -> Column:
+    return F.shiftright(key, ROW_ID_BITS + CODE_BITS).cast("int")
+
+
+def key_row_id(key: Column) -> Column:
+    return F.shiftright(key, CODE_BITS).bitwiseAND(F.lit(MAX_ROW_ID))
+
+
+def key_value(key: Column) -> Column:
+    return code_value(key.bitwiseAND(F.lit((1 << CODE_BITS) - 1)))

@@ -6,10 +6,11 @@ For every ``(attribute, case_id)`` the first good row wins, ordered by shard
 comes first. Bad rows (no case id, or a label that is neither missing nor
 valid) are quarantined and never win.
 
-Scale notes. The winner of a key is ``min(struct(shard_no, shard_row_id,
-value))``, an aggregate Spark combines map-side, so a hot key (one control
-case holds a tenth of all rows) is reduced to one row per map task before the
-shuffle, and exact copies need no separate de-duplication. The six-way full
+Scale notes. The winner of a key is the minimum of one BIGINT packing
+(shard, shard_row_id, value code): a hash aggregate with a fixed-width buffer
+that Spark combines map-side, so a hot key (one control case holds a tenth of
+all rows) is reduced to one row per map task before the shuffle, and exact
+copies need no separate de-duplication. The six-way full
 outer merge on ``case_id`` is expressed as one ``groupBy(case_id)`` with one
 conditional winner per attribute: the same result as chained full outer
 joins, with one shuffle instead of six.
@@ -58,12 +59,8 @@ def quarantine_rows(tagged: DataFrame) -> DataFrame:
 
 
 def _winner() -> Column:
-    """The struct whose minimum picks a key's first good row."""
-    return F.struct(
-        F.col("shard_no").alias("shard_no"),
-        F.col("shard_row_id").alias("shard_row_id"),
-        F.col("value").alias("value"),
-    )
+    """The packed key whose minimum picks a key's first good row."""
+    return L.packed_key(F.col("shard_no"), F.col("shard_row_id"), F.col("value"))
 
 
 def kept_labels(tagged: DataFrame) -> DataFrame:
@@ -76,9 +73,9 @@ def kept_labels(tagged: DataFrame) -> DataFrame:
            .agg(F.min(_winner()).alias("w")))
     return won.select(
         "attribute", "case_id",
-        F.col("w.value").alias("value"),
-        L.shard_name(F.col("w.shard_no")).alias("shard"),
-        F.col("w.shard_row_id").alias("shard_row_id"),
+        L.key_value(F.col("w")).alias("value"),
+        L.shard_name(L.key_shard_no(F.col("w"))).alias("shard"),
+        L.key_row_id(F.col("w")).alias("shard_row_id"),
     )
 
 
@@ -102,12 +99,12 @@ def label_conflicts(tagged: DataFrame) -> DataFrame:
                     F.min("w").alias("w")))
     return (per_key.where(F.col("n_values") >= 2)
             .select("attribute", "case_id", "n_rows", "n_values",
-                    F.col("w.value").alias("kept")))
+                    L.key_value(F.col("w")).alias("kept")))
 
 
 def merge_wide(good: DataFrame) -> DataFrame:
-    """One row per case id with, per attribute, the winning row as a struct
-    ``_src_<attribute> = (shard_no, shard_row_id, value)``; null when the case
+    """One row per case id with, per attribute, the packed key of the winning
+    row in ``_src_<attribute>`` (shard, row id and value); null when the case
     has no good row for that attribute."""
     aggs = [
         F.min(F.when(F.col("attribute") == F.lit(a), _winner())).alias(source_column(a))
@@ -120,7 +117,7 @@ def public_cohort(wide: DataFrame) -> DataFrame:
     """The case table users see: clean values with integer outcome and MSI."""
     cols = [F.col("case_id")]
     for a in L.ATTRIBUTES:
-        value = F.col(f"{source_column(a)}.value")
+        value = L.key_value(F.col(source_column(a)))
         if a in L.INTEGER_ATTRIBUTES:
             value = value.cast("int")
         cols.append(value.alias(a))
@@ -135,7 +132,7 @@ def merge_cohort(shards: DataFrame) -> DataFrame:
 def upsert_wide(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch's wide winners into a stored wide table.
 
-    Both sides carry provenance structs. Per attribute the earlier row (by
+    Both sides carry packed provenance keys. Per attribute the earlier row (by
     shard, then ``shard_row_id``) wins, so applying a batch twice, or batches
     in any order, gives the same table as one merge over all rows.
     """

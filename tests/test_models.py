@@ -124,3 +124,16 @@ def test_baseline_network_beats_pattern_baseline(spark, sf):
         split.select("case_id", F.col("died_within_5_years").alias("label")), "case_id")
     auc = M.roc_auc(M.score_counts(scored, ["split"]), ["split"]).first().auc
     assert auc >= base_auc - 0.03
+
+
+def test_results_document_matches_parts(spark, sf):
+    from prognos.plans import evaluation, profile, splits, study
+    doc = study.results_document(spark, sf).first()
+    shape = profile.table_shape(spark, sf).first()
+    assert (doc.n_rows, doc.n_columns) == (shape.n_rows, shape.n_columns)
+    assert doc.class_counts == {str(r.label): r.n for r in profile.class_counts(spark, sf).collect()}
+    assert doc.null_counts == {r.column: r.n_missing for r in profile.null_counts(spark, sf).collect()}
+    assert doc.split_sizes == {r.split: r.n for r in splits.split_profile(spark, sf).collect()}
+    cv = evaluation.cv_summary(spark, sf).orderBy("model", "metric").collect()
+    assert [(c.model, c.metric, c.n) for c in doc.cv] == [(c.model, c.metric, c.n) for c in cv]
+    assert [h.model for h in doc.holdout] == sorted(h.model for h in doc.holdout)
