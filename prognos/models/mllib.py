@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
                                        LogisticRegression, LogisticRegressionModel)
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,12 +57,21 @@ def fit_logistic(train: DataFrame, features_col: str = "features", label_col: st
 def fit_boosted_trees(train: DataFrame, features_col: str = "features", label_col: str = "label",
                       n_trees: int = 200, max_depth: int = 3, learning_rate: float = 0.05,
                       seed: int = 42) -> GBTClassificationModel:
-    """Gradient-boosted trees for the log-loss (no row weights)."""
+    """Gradient-boosted trees for the log-loss (no row weights).
+
+    The (vector, label) input is cached for the many passes of boosting, and
+    node ids are recomputed rather than cached, which is faster for shallow
+    trees and gives the same model."""
     gbt = GBTClassifier(featuresCol=_VEC, labelCol=label_col, maxIter=n_trees,
                         maxDepth=max_depth, stepSize=learning_rate, seed=seed,
-                        lossType="logistic", cacheNodeIds=True)
+                        lossType="logistic", cacheNodeIds=False)
     data = _with_vector(train, features_col).withColumn(label_col, F.col(label_col).cast("double"))
-    return gbt.fit(compact(data, data.count()))
+    data = data.select(_VEC, label_col)
+    data = compact(data, data.count()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return gbt.fit(data)
+    finally:
+        data.unpersist()
 
 
 def score(model, df: DataFrame, features_col: str = "features", out_col: str = "score") -> DataFrame:

@@ -79,3 +79,8 @@ def test_case_positions_are_dense(spark, sf):
     stats = pos.agg(F.min("position"), F.max("position"), F.count_distinct("position"),
                     F.count("*")).first()
     assert stats[0] == 0 and stats[1] == stats[3] - 1 and stats[2] == stats[3]
+
+
+def test_build_writes_csv_that_reads_back(spark, sf, tmp_path):
+    out = jobs.build_cohort_table(spark, sf, str(tmp_path / "cohort_csv"), fmt="csv")
+    assert_same_as_sql(out, jobs.MERGED_COHORT_SQL, sf)
