@@ -11,7 +11,6 @@ processed (``availableNow``) and returns the current table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from prognos.operators import labels as ops
 from prognos.operators import metrics as M
