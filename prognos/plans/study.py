@@ -34,7 +34,7 @@ from prognos.sources import tables
 log = logging.getLogger(__name__)
 
 # Concurrent MLlib fits when one configuration is fitted per fold.
-FIT_THREADS = 8
+FIT_THREADS = 16
 
 _SIGNATURE_FIELDS = ["family", "feature_set", "balanced_weights", "hidden_layers", "l2",
                      "max_epochs", "early_stopping", "patience", "n_trees", "max_depth",
