@@ -43,9 +43,16 @@ def join_on_groups(left: DataFrame, right: DataFrame, cols: list[str],
     return left.join(r, cond, how).drop(*[f"_r_{c}" for c in cols])
 
 
-def distinct_scores(scores: DataFrame, key: str = "score_id") -> DataFrame:
-    """One row per logged score: rows equal in ``score_id`` are copies."""
-    return scores.dropDuplicates([key])
+# Columns of logged scores the evaluation jobs read.
+SCORE_COLUMNS = ["score_id", "model", "repeat", "fold", "split", "case_id", "label", "score"]
+
+
+def distinct_scores(scores: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per logged score. Rows equal in ``score_id`` are exact copies,
+    so a plain ``distinct`` over the needed columns removes them; it runs as a
+    hash aggregate without buffers (no per-task sort) and reads only those
+    columns."""
+    return scores.select(*(columns or SCORE_COLUMNS)).distinct()
 
 
 def score_counts(scored: DataFrame, group_cols: list[str], label_col: str = "label",
