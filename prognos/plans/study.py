@@ -36,6 +36,9 @@ log = logging.getLogger(__name__)
 # Concurrent MLlib fits when one configuration is fitted per fold.
 FIT_THREADS = 16
 
+# Distinct configurations cross-validated at the same time.
+GROUP_THREADS = 4
+
 _SIGNATURE_FIELDS = ["family", "feature_set", "balanced_weights", "hidden_layers", "l2",
                      "max_epochs", "early_stopping", "patience", "n_trees", "max_depth",
                      "learning_rate", "dropout"]
@@ -237,31 +240,47 @@ def cross_validation_scores(cases: DataFrame, configs: list[Row], k: int = 5, re
                             seed: int = SP.SEED) -> tuple[DataFrame, DataFrame]:
     """Out-of-fold scores of every configuration, and per-fold thresholds of
     the configurations that tune one. Preprocessing, class weights and models
-    are refitted on the training folds of each (repeat, fold)."""
+    are refitted on the training folds of each (repeat, fold).
+
+    Distinct fits are independent, so they are submitted concurrently from a
+    small thread pool; the total time approaches that of the slowest fit.
+    """
     rows = pin(cv_rows(cases, k, repeats, seed))
     tasks = list(range(k * repeats))
+    groups = list(_by_signature(configs).values())
     prepared = {}
-    scores, thresholds = None, None
-    for group in _by_signature(configs).values():
+    for group in groups:
+        fs = group[0].feature_set
+        if fs not in prepared:
+            prepared[fs] = cv_features(rows, fs, F.col("role") == "train")
+
+    def run_group(group: list[Row]) -> tuple[list[DataFrame], list[DataFrame]]:
         first = group[0]
-        if first.feature_set not in prepared:
-            prepared[first.feature_set] = cv_features(rows, first.feature_set,
-                                                      F.col("role") == "train")
         feats, width = prepared[first.feature_set]
         log.info("cross-validating %s", [r.name for r in group])
-        scored = _cv_fit_scores(feats, width, first, F.col("role") == "train",
-                                F.col("role") == "test", tasks).select(
-            "repeat", "fold", "case_id", "label", "score")
-        scored = pin(scored)
+        scored = pin(_cv_fit_scores(feats, width, first, F.col("role") == "train",
+                                    F.col("role") == "test", tasks).select(
+            "repeat", "fold", "case_id", "label", "score"))
+        score_parts, threshold_parts = [], []
         nested = None
         for row in group:
-            part = scored.withColumn("model", F.lit(row.name))
-            scores = part if scores is None else scores.unionByName(part)
+            score_parts.append(scored.withColumn("model", F.lit(row.name)))
             if row.tuned_threshold:
                 if nested is None:
                     nested = pin(_nested_thresholds(rows, first, tasks, k))
-                t = nested.withColumn("model", F.lit(row.name))
-                thresholds = t if thresholds is None else thresholds.unionByName(t)
+                threshold_parts.append(nested.withColumn("model", F.lit(row.name)))
+        return score_parts, threshold_parts
+
+    with ThreadPoolExecutor(max_workers=max(1, min(GROUP_THREADS, len(groups)))) as pool:
+        results = list(pool.map(run_group, groups))
+    score_parts = [p for sp, _ in results for p in sp]
+    threshold_parts = [p for _, tp in results for p in tp]
+    scores = score_parts[0]
+    for p in score_parts[1:]:
+        scores = scores.unionByName(p)
+    thresholds = None
+    for p in threshold_parts:
+        thresholds = p if thresholds is None else thresholds.unionByName(p)
     return scores, thresholds
 
 
