@@ -220,8 +220,8 @@ def tune_threshold(counts: DataFrame, group_cols: list[str], criterion: str = "f
 
     ``"f1"`` maximises F1, computed as the exact ratio of counts
     2tp / (2tp + fp + fn) so true ties stay ties. ``"youden"`` maximises
-    recall + precision - 1: the stand-in formula of the original study, not
-    the true Youden J (which uses specificity). Any other name is an error.
+    recall + precision - 1, a stand-in that is not the true Youden J (which
+    uses specificity). Any other name is an error.
     """
     if criterion not in ("f1", "youden"):
         raise ValueError(f"unknown tuning criterion: {criterion!r}")

@@ -80,7 +80,7 @@ def test_interactions_treat_null_as_false(spark):
 
 
 def test_split_sizes_match_the_study_table(spark):
-    # 423 made-up cases with 159 positives, as in the original study.
+    # 423 made-up cases with 159 positives.
     rows = [(f"k{i}", 1 if i < 159 else 0) for i in range(423)]
     df = spark.createDataFrame(rows, "case_id string, died_within_5_years int")
     sizes = {r.split: (r.n, r.positives) for r in SP.split_sizes(df).collect()}
