@@ -48,11 +48,10 @@ SCORE_COLUMNS = ["score_id", "model", "repeat", "fold", "split", "case_id", "lab
 
 
 def distinct_scores(scores: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per logged score. Rows equal in ``score_id`` are exact copies,
-    so a plain ``distinct`` over the needed columns removes them; it runs as a
-    hash aggregate without buffers (no per-task sort) and reads only those
-    columns."""
-    return scores.select(*(columns or SCORE_COLUMNS)).distinct()
+    """One row per logged score: rows equal in ``score_id`` are copies. Only
+    the needed columns are read, and copies are removed by key (measured
+    faster than a ``distinct`` over all columns)."""
+    return scores.select(*(columns or SCORE_COLUMNS)).dropDuplicates(["score_id"])
 
 
 def score_counts(scored: DataFrame, group_cols: list[str], label_col: str = "label",

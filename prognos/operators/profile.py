@@ -20,10 +20,9 @@ POSITIVE_VALUES = {"msi_status": "1", "kras_status": "M", "ras_status": "M",
 NO_MISSING_LABEL = "(no missing values)"
 
 
-def distinct_cases(df: DataFrame) -> DataFrame:
-    """One row per case: rows equal in ``case_id`` are exact copies, so a
-    plain ``distinct`` (a hash aggregate, NaN equal to NaN) removes them."""
-    return df.distinct()
+def distinct_cases(df: DataFrame, key: str = "case_id") -> DataFrame:
+    """One row per case: rows equal in ``case_id`` are exact copies."""
+    return df.dropDuplicates([key])
 
 
 def display_name(marker: str) -> str:
