@@ -67,3 +67,15 @@ def test_score_stream_equals_batch_metrics(spark, sf, tmp_path):
 @pytest.mark.parametrize("name", ["stream_cohort_upsert", "stream_score_metrics"])
 def test_registered_stream_jobs_run(spark, sf, name):
     assert getattr(jobs, name)(spark, sf).count() > 0
+
+
+def test_score_stream_equals_batch_on_odd_rows(spark, odd):
+    streamed = jobs.stream_score_metrics(spark, odd)
+    assert normalised_rows(streamed.collect()) == \
+        normalised_rows(eval_jobs.metric_block(spark, odd).collect())
+
+
+def test_cohort_stream_equals_build_on_odd_rows(spark, odd):
+    streamed = jobs.stream_cohort_upsert(spark, odd)
+    assert normalised_rows(streamed.collect()) == \
+        normalised_rows(cohort_jobs.build_cohort_table(spark, odd).collect())
