@@ -55,3 +55,23 @@ def test_fold_statistics_use_training_folds_only(spark):
     n = cases.count()
     sizes = {r.fold: r["count"] for r in rows.where("role = 'test'").groupBy("fold").count().collect()}
     assert all(n_train[f] == n - sizes[f] for f in sizes)
+
+
+def test_held_out_rows_do_not_change_their_folds_statistics(spark):
+    cases = _cases(spark)
+    rows = study.cv_rows(cases, k=3, repeats=1)
+    held = rows.where("role = 'test' AND fold = 0").select("case_id")
+    held_ids = [r.case_id for r in held.collect()]
+    # The held-out cases of fold 0 get made-up marker and tmb values.
+    changed = cases.withColumn(
+        "tmb", F.when(F.col("case_id").isin(held_ids), F.lit(999.0)).otherwise(F.col("tmb"))
+    ).withColumn(
+        "kras_status", F.when(F.col("case_id").isin(held_ids), F.lit("M")).otherwise(F.col("kras_status")))
+
+    def fold0(frame):
+        r = study.cv_rows(frame, k=3, repeats=1)
+        s = FE.fit_statistics(r.where("role = 'train'"), ["repeat", "fold"]).where("fold = 0")
+        return s.select("n", "kras_status_mode", "kras_status_vocab", "tmb_median",
+                        "tmb_mean", "tmb_std").first()
+
+    assert fold0(cases) == fold0(changed)
