@@ -107,3 +107,10 @@ def test_folds_are_balanced(spark, sf):
                                        (F.max("p") - F.min("p")).alias("dp")).collect()
     assert len(spread) == 5 and all(r.dn <= 1 and r.dp <= 1 for r in spread)
     assert folds.groupBy("case_id", "repeat").count().where("count > 1").count() == 0
+
+
+def test_folds_ignore_partitioning(spark, sf):
+    cases = spark.read.parquet(f"{sf}/cohort_cases.parquet").dropDuplicates(["case_id"])
+    a = {(r.case_id, r.repeat): r.fold for r in SP.repeated_stratified_kfold(cases.repartition(2)).collect()}
+    b = {(r.case_id, r.repeat): r.fold for r in SP.repeated_stratified_kfold(cases.repartition(13)).collect()}
+    assert a == b
