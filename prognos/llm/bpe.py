@@ -14,14 +14,13 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from prognos.llm.textblocks import BYTE_VALUES, Spans, blocks
+from prognos.llm.textblocks import BYTE_VALUES, LOWER, WHITE, Block, Spans, blocks
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -33,8 +32,6 @@ CHUNK = 256
 KEPT_WORDS = 400_000
 KEPT_CHUNKS = 30_000
 
-SPACES = re.compile("[ \t\n\r]+")
-
 ENCODED = "doc_id long, n_tokens long, ids array<int>, decoded string"
 DIGESTS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
@@ -82,17 +79,15 @@ class ChunkEncoder:
             for text in chunks:
                 chunk = self.chunks.get(text)
                 if chunk is None:
-                    chunk = self.chunks[text] = Chunk(SPACES.split(text))
+                    chunk = self.chunks[text] = Chunk(text.split(" "))
                     fresh.append(chunk)
                     wanted.update(chunk.words)
                 open_word += chunk.head
                 if chunk.split:
                     plan += open_word, chunk
-                    wanted.add(open_word)
                     open_word = chunk.tail
-            plan.append(open_word)
-            wanted.add(open_word)
-            plans.append(plan)
+            plans.append([*plan, open_word])
+            wanted.update(plans[-1][::2])
         self._learn(wanted)
         known = self.words
         for chunk in fresh:
@@ -103,9 +98,8 @@ class ChunkEncoder:
 
 
 class Chunk:
-    """A chunk cut at white space: the piece of a word before the first white
-    space, the whole words and their encoding, and the piece after the last
-    white space."""
+    """A chunk cut at its spaces: the piece of a word before the first one, the
+    whole words and their encoding, and the piece after the last one."""
 
     __slots__ = ("encoding", "head", "split", "tail", "words")
 
@@ -140,9 +134,41 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def _levelled(block: Block) -> Block:
+    """The block with A-Z in lower case, every run of white space as one space,
+    and a space between a word and the full stop or comma that ends it, so that
+    more words and chunks are equal.
+
+    The tokenizer lower-cases every text, starts a new piece where a letter
+    meets punctuation and drops white space, so the encoding stays the same.
+    Only its special tokens are read from the raw text: texts that may hold one
+    keep their capitals.
+    """
+    data = LOWER[block.data]
+    special = np.flatnonzero((data[:-1] == ord("<")) & (data[1:] == ord("|")))
+    for i in np.unique(np.searchsorted(block.offsets, special, side="right") - 1):
+        start, end = block.offsets[i], block.offsets[i + 1]
+        data[start:end] = block.data[start:end]
+    white = WHITE[data]
+    data[white] = 0x20
+    kept = ~white
+    kept[1:] |= ~white[:-1]
+    edges = block.offsets[:-1][block.offsets[:-1] < len(data)]
+    kept[edges] = True
+    data = data[kept]
+    offsets = np.concatenate([[0], np.cumsum(kept)])[block.offsets]
+    last = np.zeros(len(data), dtype=bool)
+    last[:-1] = data[1:] == 0x20
+    last[1:] &= (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    last[offsets[:-1][offsets[:-1] < len(data)]] = False
+    marks = np.flatnonzero(last & ((data == ord(".")) | (data == ord(","))))
+    return Block(block.first, np.insert(data, marks, 0x20),
+                 offsets + np.searchsorted(marks, offsets))
+
+
 def content_chunks(texts: pa.Array) -> Iterator[list[list[str]]]:
     """The chunks of every text of a column, in order, some texts at a time."""
-    for block in blocks(texts):
+    for block in map(_levelled, blocks(texts)):
         hashes = Spans(BYTE_VALUES[block.data]).rolling(HASHED)
         ends = np.flatnonzero(hashes % np.uint64(CHUNK) == 0) + HASHED
         # A chunk ends before a character, never inside its bytes.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prognos.llm import bpe
+from prognos.llm import bpe, chat, language, secret_scan
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +14,22 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def encode_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte-pair encode and decode every document."""
     return bpe.encoding_digests(table(spark, data_dir, "documents"))
+
+
+def identify_corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language with a model learnt from the labelled
+    documents that are not held out."""
+    docs = table(spark, data_dir, "documents")
+    model = language.fit_languages(docs.where(~language.held_out()))
+    return language.identify_languages(docs, model).select(
+        "doc_id", language.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def scan_corpus_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the secrets in every document."""
+    return secret_scan.secret_report(table(spark, data_dir, "documents"))
+
+
+def render_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation from each participant's side."""
+    return chat.rotate_perspectives(table(spark, data_dir, "conversations"))
