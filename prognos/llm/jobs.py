@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from prognos.llm import bpe, chat, language, secret_scan
+from prognos.llm import bpe, byte_repeats, chat, language, secret_scan, word_repeats
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,6 +17,19 @@ def encode_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.encoding_digests(table(spark, data_dir, "documents"))
 
 
+def remove_corpus_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove passages that an earlier document already has."""
+    cleaned = word_repeats.remove_repeated_passages(table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def remove_corpus_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove long byte strings that already occur earlier in the corpus."""
+    cleaned = byte_repeats.remove_repeated_strings(table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                          F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def identify_corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a model learnt from the labelled
     documents that are not held out."""
