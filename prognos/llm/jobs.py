@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prognos.llm import bpe, byte_repeats, chat, language, secret_scan, word_repeats
+from prognos.llm import bpe, byte_repeats, chat, jaccard, language, secret_scan, word_repeats
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,6 +17,11 @@ def encode_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.encoding_digests(table(spark, data_dir, "documents"))
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose word shingles are nearly the same."""
+    return jaccard.jaccard_components(table(spark, data_dir, "documents"))
+
+
 def remove_corpus_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove passages that an earlier document already has."""
     cleaned = word_repeats.remove_repeated_passages(table(spark, data_dir, "documents"))
