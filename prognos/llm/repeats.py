@@ -228,7 +228,11 @@ def with_repeats(docs: DataFrame, rule: Repetition) -> DataFrame:
     """``doc_id``, ``text`` and the list ``repeats`` of every row: the start
     unit of each series of repeated windows and their number (null if none).
     Rows without an id neither repeat nor are repeated."""
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    # The texts are needed twice. Without a cast both uses have the same plan,
+    # and Spark shuffles them once.
+    texts = docs.select("doc_id", "text")
+    if dict(docs.dtypes)["doc_id"] != "bigint":
+        texts = texts.withColumn("doc_id", F.col("doc_id").cast("long"))
     placed = texts.where("doc_id is not null").repartition("doc_id")
     runs = texts.where("doc_id is not null").mapInArrow(lambda b: _name_runs(b, rule), RUNS)
     same_prefix = Window.partitionBy("prefix")
