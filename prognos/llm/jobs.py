@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prognos.llm import bpe, byte_repeats, chat, jaccard, language, secret_scan, word_repeats
+from prognos.llm import (
+    bpe,
+    byte_repeats,
+    chat,
+    decontaminate,
+    jaccard,
+    language,
+    neighbours,
+    secret_scan,
+    toxicity,
+    word_repeats,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,6 +28,12 @@ def encode_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.encoding_digests(table(spark, data_dir, "documents"))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, among all others."""
+    vectors = neighbours.usable_vectors(table(spark, data_dir, "embeddings"))
+    return neighbours.search(vectors.where("vec_id % 100 = 0"), neighbours.build_index(vectors), k=10)
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose word shingles are nearly the same."""
     return jaccard.jaccard_components(table(spark, data_dir, "documents"))
@@ -52,3 +69,18 @@ def scan_corpus_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def render_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every conversation from each participant's side."""
     return chat.rotate_perspectives(table(spark, data_dir, "conversations"))
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that contain benchmark items."""
+    return decontaminate.find_leaks(table(spark, data_dir, "documents"),
+                                    table(spark, data_dir, "benchmark"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that are more likely toxic than not, with the probability
+    of every category. Quality comes first in the chain."""
+    docs = table(spark, data_dir, "documents")
+    labelled = docs.select("doc_id", "text").join(table(spark, data_dir, "labels"), "doc_id")
+    chain = toxicity.fit_chain(labelled, ["quality", "toxic"])
+    return toxicity.predict_categories(docs, chain).where("p_toxic > 0.5")
