@@ -34,7 +34,7 @@ PASSAGE = 24
 STEP = 8
 
 # Least cosine of a candidate, and the least part of its words that the item has.
-NEAR = 0.7
+NEAR = 0.6
 COMMON = 0.5
 
 # Shares of an item's words that must occur in order: alone, or with the answer.
@@ -258,6 +258,22 @@ def _items(benchmark: pa.Table) -> list[Item]:
     return items
 
 
+def _searches(docs: DataFrame, benchmark: DataFrame) -> list:
+    """One search function per part of the benchmark, each for Arrow batches
+    with ``doc_id`` and ``text``."""
+    passes = -(-benchmark.count() // ITEMS_AT_ONCE)
+    space = fit_space(docs) if passes else None
+    if space is None:
+        return []
+    searches = []
+    for i in range(passes):
+        part = benchmark.select(F.col("item_id").cast("long"), "text").where(
+            F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i)
+        if items := _items(part.toArrow()):
+            searches.append(lambda batches, items=items: _search(batches, space, items))
+    return searches
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that contain an item of ``benchmark(item_id, text)``.
 
@@ -267,17 +283,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Texts and items without words take no part. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    empty = docs.sparkSession.createDataFrame([], LEAKS)
-    passes = -(-benchmark.count() // ITEMS_AT_ONCE)
-    space = fit_space(docs) if passes else None
-    if space is None:
-        return empty
-    found = empty
-    for i in range(passes):
-        part = benchmark.select(F.col("item_id").cast("long"), "text").where(
-            F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i)
-        items = _items(part.toArrow())
-        if items:
-            found = found.unionByName(docs.mapInArrow(
-                lambda batches, items=items: _search(batches, space, items), LEAKS))
+    found = docs.sparkSession.createDataFrame([], LEAKS)
+    for search in _searches(docs, benchmark):
+        found = found.unionByName(docs.mapInArrow(search, LEAKS))
     return found
+
+
+def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows, with all their columns, that contain no benchmark item."""
+    def clean(batches: Iterator[pa.RecordBatch], search) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.array(np.arange(len(batch)))
+            rows = pa.RecordBatch.from_arrays([places, batch.column("text")], names=["doc_id", "text"])
+            kept = np.ones(len(batch), dtype=bool)
+            for found in search(iter([rows])):
+                kept[found.column("doc_id").to_numpy()] = False
+            yield batch.filter(pa.array(kept))
+
+    for search in _searches(docs, benchmark):
+        docs = docs.mapInArrow(lambda batches, search=search: clean(batches, search), docs.schema)
+    return docs

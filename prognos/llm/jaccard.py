@@ -1,14 +1,17 @@
 """Link documents whose sets of word shingles are nearly equal.
 
 Two sets that reach the similarity share at least one element of their
-prefixes, whatever order the elements are put in. Here the orders start with
+prefixes, whatever order the elements are put in, and one more for every
+element by which the prefixes are longer. Here the orders start with
 the rare shingles, so that a passage which many documents share does not make
 candidates of all of them, and differ in how they put equally frequent ones.
 The first order brings candidates together. They must then share a prefix
 element under each other order before their sets are compared.
 
 All documents that share prefix elements with the same smallest document form
-one group, so every candidate pair meets in some group. A group is compared
+one group, so every candidate pair meets in some group. Longer prefixes in the
+first order show which documents share too few elements to link with any other,
+and which groups a document can leave and still meet every partner elsewhere. A group is compared
 pair by pair, but only between documents that its links do not connect yet, and
 gives just the links that connect them. A large group of copies thus costs
 about one comparison per copy.
@@ -36,6 +39,10 @@ FREQUENT_LEAST = 20
 # Orders that a pair must pass after the first.
 MORE_ORDERS = (1, 2)
 
+# Linked documents share at least this part of the smaller one's elements, or
+# one, within their prefixes under the first order.
+COMMON_PART = 10
+
 # Documents compared at once; larger groups are compared in pairs of blocks.
 GROUP_ROWS = 4000
 
@@ -63,18 +70,21 @@ def _shingles(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _prefixes(found: np.ndarray, bounds: np.ndarray, order: int, percent: int,
-              frequent: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+              frequent: tuple[np.ndarray, np.ndarray], part: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The prefix of every set under one order, and each set's first element.
 
     With a similarity of p percent, two sets share p percent of the larger one
-    at least, so a prefix holds one element more than the rest may miss."""
+    at least, so a prefix holds one element more than the rest may miss. With
+    ``part`` it is longer: linked sets then share as many elements as the
+    ``part``-th part of the smaller one."""
     text, sizes = owner(bounds), np.diff(bounds)
     counts = np.zeros(len(found), dtype=np.int64)
     if len(frequent[0]):
         at = np.minimum(np.searchsorted(frequent[0], found), len(frequent[0]) - 1)
         counts = np.where(frequent[0][at] == found, frequent[1][at], 0)
     by = np.lexsort((mix(found + np.uint64(order)), counts, text))
-    length = np.where(sizes > 0, sizes - (percent * sizes + 99) // 100 + 1, 0)
+    common = np.maximum(sizes // part, 1) if part else 1
+    length = np.where(sizes > 0, np.minimum(sizes - (percent * sizes + 99) // 100 + common, sizes), 0)
     place = np.arange(len(found)) - bounds[text]
     kept = place < length[text]
     return found[by][kept], np.concatenate([[0], np.cumsum(length)])
@@ -128,7 +138,7 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int, percent: int, frequent
             marks = mix(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
             prefixes: list = [None] * len(block) if frequent is None else []
             if frequent is not None:
-                prefix, firsts = _prefixes(found, bounds, 0, percent, frequent.value)
+                prefix, firsts = _prefixes(found, bounds, 0, percent, frequent.value, COMMON_PART)
             for i, key in enumerate(zip(sizes.tolist(), marks.tolist()) if frequent else ()):
                 prefixes.append(None if key in seen or not key[0]
                                 else prefix[firsts[i]:firsts[i + 1]].view(np.int64))
@@ -148,11 +158,23 @@ def _groups(sets: DataFrame, percent: int) -> DataFrame:
         .withColumn("several", F.min("set").over(shared) != F.max("set").over(shared)) \
         .where("place = 1 and several")
     by_size = shared.orderBy("n", "doc_id")
-    return rows.select(
-        "doc_id", F.min("doc_id").over(shared).alias("head"),
+    counts = rows.select(
+        "doc_id", "n", F.min("doc_id").over(shared).alias("head"),
         (100 * F.lag("n").over(by_size) >= percent * F.col("n")).alias("smaller"),
         (100 * F.col("n") >= percent * F.lead("n").over(by_size)).alias("larger")) \
-        .where("smaller or larger").select("head", "doc_id").distinct()
+        .where("smaller or larger").groupBy("doc_id", "n", "head").count()
+
+    # Elements that a document shares with any partner at least. It can leave
+    # groups that hold less than half of them together: if both partners do,
+    # they still meet in another one.
+    needed = F.greatest(F.floor(F.ceil(F.col("n") * percent / 100) / COMMON_PART), F.lit(1))
+    document = Window.partitionBy("doc_id")
+    smallest = document.orderBy("count", "head").rowsBetween(Window.unboundedPreceding, 0)
+    kept = counts.select("head", "doc_id", (F.sum("count").over(document) >= needed).alias("enough"),
+                         (F.sum("count").over(smallest) > F.floor((needed - 1) / 2)).alias("stays")) \
+        .where("enough and stays")
+    return kept.select("head", "doc_id", F.count("*").over(Window.partitionBy("head")).alias("members")) \
+        .where("members > 1").select("head", "doc_id")
 
 
 def _gather(bounds: np.ndarray, rows: np.ndarray) -> np.ndarray:

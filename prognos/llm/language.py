@@ -191,6 +191,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         lambda batches: _predict(batches, model), PREDICTED)
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows, with all their columns, whose text has a known language."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for found in _predict(iter([batch]), model):
+                yield batch.filter(pc.not_equal(found.column("lang_pred"), UNKNOWN))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out():
     """Whether a document is kept from learning, to measure accuracy on it."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
