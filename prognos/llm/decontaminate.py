@@ -137,6 +137,8 @@ def _gathered(docs: DataFrame, task) -> np.ndarray:
     rows = docs.select("text").mapInArrow(task, "feature int, sums array<double>") \
         .groupBy("feature").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")) \
         .orderBy("feature").toArrow()
+    if not len(rows):
+        return np.zeros((0, 1))
     return rows.column("sums").combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 

@@ -35,9 +35,10 @@ COPIES = 4
 NEAR = 1.1
 
 # A search reads up to PROBES lists whose centroids are at most FAR times as
-# far away as the nearest.
+# far away as the nearest, and the LEAST_PROBES nearest in any case.
 PROBES = 128
-FAR = 1.1
+LEAST_PROBES = 16
+FAR = 1.2
 
 # Vectors of a list compared in one task; longer lists are split.
 TASK_ROWS = 20_000
@@ -130,21 +131,23 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def _lists(vectors: np.ndarray, graph: CentroidGraph, width: int, ratio: float
+def _lists(vectors: np.ndarray, graph: CentroidGraph, width: int, ratio: float, least: int = 1
            ) -> tuple[np.ndarray, np.ndarray]:
     """Row and list of up to ``width`` lists per vector whose centroids are at
-    most ``ratio`` times as far away as the nearest one."""
+    most ``ratio`` times as far away as the nearest one, and ``least`` anyway."""
     pool, distance = graph.nearest(vectors, width)
-    rows, places = np.nonzero(distance <= ratio * distance[:, :1])
+    chosen = distance <= ratio * distance[:, :1]
+    chosen[:, :least] = True
+    rows, places = np.nonzero(chosen)
     return rows, pool[rows, places]
 
 
-def _post(batches: Iterator[pa.RecordBatch], graph: CentroidGraph, width: int, ratio: float
-          ) -> Iterator[pa.RecordBatch]:
+def _post(batches: Iterator[pa.RecordBatch], graph: CentroidGraph, width: int, ratio: float,
+          least: int = 1) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), 1000):
             part = batch.slice(start, 1000)
-            rows, lists = _lists(_matrix(part.column("vector")), graph, width, ratio)
+            rows, lists = _lists(_matrix(part.column("vector")), graph, width, ratio, least)
             taken = part.take(pa.array(rows))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(lists, pa.int32()), taken.column("vec_id"), taken.column("vector")],
@@ -214,7 +217,7 @@ def search(queries: DataFrame, index: VectorIndex, k: int = 10) -> DataFrame:
         return queries.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     graph = index.graph
     probes = queries.select("vec_id", "vector").where(F.size("vector") == graph.centroids.shape[1]) \
-        .mapInArrow(lambda b: _post(b, graph, PROBES, FAR), POSTINGS)
+        .mapInArrow(lambda b: _post(b, graph, PROBES, FAR, LEAST_PROBES), POSTINGS)
     parts = index.postings.groupBy("list").agg(F.ceil(F.count("*") / TASK_ROWS).cast("int").alias("parts"))
     stored = index.postings.join(F.broadcast(parts), "list").withColumn(
         "part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")).drop("parts")
