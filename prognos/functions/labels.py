@@ -49,14 +49,22 @@ ROW_ID_BITS = 58
 CODE_BITS = 3
 MAX_ROW_ID = (1 << ROW_ID_BITS) - 1
 
+# ASCII white space and the no-break space.
+WHITE_SPACE = " \t\n\x0b\f\r\u00a0"
+
 # Quarantine reasons.
 MISSING_CASE_ID = "missing_case_id"
 INVALID_LABEL = "invalid_label"
 
 
+def trimmed(text: Column) -> Column:
+    """Without the white space around it."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
 def clean_text(label: Column) -> Column:
-    """Trim surrounding spaces and upper-case."""
-    return F.upper(F.trim(label))
+    """Trim surrounding white space and upper-case."""
+    return F.upper(trimmed(label))
 
 
 def is_missing(clean: Column) -> Column:
@@ -89,7 +97,7 @@ def shard_name(shard_no: Column) -> Column:
 
 
 def case_id_missing(case_id: Column) -> Column:
-    return case_id.isNull() | (F.trim(case_id) == F.lit(""))
+    return case_id.isNull() | (trimmed(case_id) == F.lit(""))
 
 
 def reject_reason(case_id: Column, attribute: Column, label: Column) -> Column:

@@ -1,39 +1,27 @@
-"""Data-parallel training of small feed-forward networks on Spark.
+"""Training of small feed-forward networks on Spark.
 
 MLlib's perceptron has no ReLU, Adam, L2 penalty, row weights, dropout or
-early stopping, so networks are trained here by iterative parameter mixing:
-
-* the training rows are hash-partitioned into ``shards`` and read by one
-  barrier stage (``mapInPandas(..., barrier=True)``): every shard is one task
-  that keeps only its own rows;
-* every round, each task runs one epoch of mini-batch Adam over its rows,
-  starting from the common parameters;
-* the tasks exchange their parameters, Adam moments and loss sums with
-  ``BarrierTaskContext.allGather`` and all of them average the same way, so
-  they continue from identical parameters;
-* validation rows (for early stopping) are scored in the same round.
-
-With one shard this is ordinary mini-batch training. The number of shards
-grows with the data (``rows_per_shard``) up to the available task slots.
-Several independent networks ("tasks" - e.g. the folds of cross-validation or
-a weighted and an unweighted variant) train in the same stage: each row
-carries a ``task`` id and each task has its own parameters.
-
-A lost executor fails the barrier stage and Spark restarts all of its tasks;
-the training is seeded by (seed, task, epoch, shard), so the rerun repeats it.
-Only parameters and per-epoch sums travel between tasks and to the driver.
+early stopping, so networks are trained here: ordinary mini-batch Adam in
+numpy, one Spark task per network. Many networks (the folds of
+cross-validation, a weighted and an unweighted variant) train side by side:
+each row carries the ``task`` id of its network.
+
+A network of a few dozen inputs and units gains nothing from more rows than
+``NetworkConfig.training_rows``. Larger tables are sampled down to that many
+rows per network by a hash of the row key, which bounds the memory of a task,
+and the method is the same at every size. Training is seeded by (seed, task,
+epoch) and rows are taken in key order, so a task that Spark runs again after
+losing an executor gives the same network.
 """
 
 from __future__ import annotations
 
-import base64
 import json
 import math
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark import BarrierTaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,12 +59,7 @@ class NetworkConfig:
     patience: int = 10
     tol: float = 1e-4
     seed: int = 42
-    rows_per_shard: int = 50000
-    max_shards: int | None = None
-    max_syncs: int = 40
-
-    def to_json(self) -> str:
-        return json.dumps(asdict(self))
+    training_rows: int = 50_000
 
 
 @dataclass
@@ -193,20 +176,6 @@ def _adam_step(params, grads, m, v, t, lr, b1=0.9, b2=0.999, eps=1e-8):
 
 # ------------------------------------------------------------ serialisation
 
-def _pack(arrays: list[np.ndarray]) -> str:
-    flat = np.concatenate([a.ravel() for a in arrays]) if arrays else np.zeros(0)
-    return base64.b64encode(flat.astype(np.float64).tobytes()).decode("ascii")
-
-
-def _unpack(text: str, like: list[np.ndarray]) -> list[np.ndarray]:
-    flat = np.frombuffer(base64.b64decode(text), dtype=np.float64)
-    out, pos = [], 0
-    for a in like:
-        out.append(flat[pos:pos + a.size].reshape(a.shape).copy())
-        pos += a.size
-    return out
-
-
 def params_to_json(params: list[np.ndarray]) -> str:
     return json.dumps([[list(p.shape), p.ravel().tolist()] for p in params])
 
@@ -249,192 +218,69 @@ def _epoch_metrics(stats: np.ndarray) -> dict:
             "auc_200": auc}
 
 
-def _load_shard(frames, tasks: list[int], n_features: int) -> dict:
-    parts = [f for f in frames]
-    data = pd.concat(parts) if parts else pd.DataFrame(
-        {"task": [], "features": [], "label": [], "weight": [], "monitor": []})
-    per_task = {}
-    for t in tasks:
-        d = data[data["task"] == t]
-        x = np.array(d["features"].tolist(), dtype=np.float64).reshape(-1, n_features)
-        y = d["label"].to_numpy(dtype=np.float64)
-        w = d["weight"].to_numpy(dtype=np.float64)
-        mon = d["monitor"].to_numpy(dtype=bool)
-        per_task[t] = (x[~mon], y[~mon], w[~mon], x[mon], y[mon], w[mon])
-    return per_task
-
-
-def _local_epochs(s: dict, data: tuple, cfg: NetworkConfig, task: int, first_epoch: int,
-                  n_epochs: int, shard: int) -> tuple[float, float, np.ndarray]:
-    """Run ``n_epochs`` epochs of mini-batch Adam on one shard's rows.
-    Returns (rows seen, loss sum over rows, metric sums)."""
-    xt, yt, wt = data[0], data[1], data[2]
-    stats = np.zeros(4 + 2 * EPOCH_AUC_THRESHOLDS)
-    loss_sum, seen = 0.0, 0.0
-    bs = max(1, min(cfg.batch_size, len(yt))) if len(yt) else 1
-    for epoch in range(first_epoch, first_epoch + n_epochs):
-        rng = np.random.default_rng([cfg.seed, task, epoch, shard])
-        order = rng.permutation(len(yt))
-        for start in range(0, len(yt), bs):
-            idx = order[start:start + bs]
-            loss, grads, p = loss_and_grads(s["params"], xt[idx], yt[idx], wt[idx],
-                                            cfg, rng if cfg.dropout else None)
-            s["step"] = _adam_step(s["params"], grads, s["m"], s["v"], s["step"],
+def _epoch(state: dict, x: np.ndarray, y: np.ndarray, w: np.ndarray, cfg: NetworkConfig,
+           rng: np.random.Generator) -> tuple[float | None, np.ndarray]:
+    """One epoch of mini-batch Adam: mean loss per row, and metric sums."""
+    stats, loss_sum = np.zeros(4 + 2 * EPOCH_AUC_THRESHOLDS), 0.0
+    order = rng.permutation(len(y))
+    for start in range(0, len(y), cfg.batch_size):
+        idx = order[start:start + cfg.batch_size]
+        loss, grads, p = loss_and_grads(state["params"], x[idx], y[idx], w[idx], cfg,
+                                        rng if cfg.dropout else None)
+        state["step"] = _adam_step(state["params"], grads, state["m"], state["v"], state["step"],
                                    cfg.learning_rate)
-            loss_sum += loss * len(idx)
-            stats += _epoch_stats(p, yt[idx], wt[idx])
-        seen += len(yt)
-    return seen, loss_sum, stats
-
-
-def _validation_sums(params: list[np.ndarray], data: tuple) -> list[float]:
-    xv, yv, wv = data[3], data[4], data[5]
-    if not len(yv):
-        return [0.0, 0.0, 0.0]
-    pv = forward(params, xv)
-    return [float(np.sum(wv * _log_loss(pv, yv))),
-            float(np.sum(wv * ((pv >= 0.5) == (yv == 1)))), float(np.sum(wv))]
-
-
-def _make_partition_trainer(cfg_json: str, n_features: int, tasks: list[int],
-                            sync_every: int, barrier: bool):
-    cfg = NetworkConfig(**json.loads(cfg_json))
-    cfg.hidden = tuple(cfg.hidden)
-    cfg.dropout = tuple(cfg.dropout)
-    stat_len = 4 + 2 * EPOCH_AUC_THRESHOLDS
-
-    def run(frames):
-        ctx = BarrierTaskContext.get() if barrier else None
-        shard = ctx.partitionId() if barrier else 0
-        per_task = _load_shard(frames, tasks, n_features)
-
-        def gather(msg: dict) -> list[dict]:
-            if ctx is None:
-                return [json.loads(json.dumps(msg))]
-            return [json.loads(g) for g in ctx.allGather(json.dumps(msg))]
-
-        state = {}
-        for t in tasks:
-            params = _init_params(n_features, cfg.hidden, np.random.default_rng([cfg.seed, t]))
-            state[t] = {"params": params, "m": [np.zeros_like(p) for p in params],
-                        "v": [np.zeros_like(p) for p in params], "step": 0,
-                        "best": None, "best_params": None, "bad": 0, "stopped": False,
-                        "epochs": 0, "rows": []}
-        epoch = 0
-        while epoch < cfg.max_epochs and not all(state[t]["stopped"] for t in tasks):
-            n_ep = min(sync_every, cfg.max_epochs - epoch)
-            msg = {}
-            for t in tasks:
-                s = state[t]
-                if s["stopped"]:
-                    continue
-                val = _validation_sums(s["params"], per_task[t])
-                s["validated"] = [p.copy() for p in s["params"]]
-                seen, loss_sum, stats = _local_epochs(s, per_task[t], cfg, t, epoch, n_ep, shard)
-                msg[t] = {"n": seen, "loss": loss_sum, "step": s["step"], "val": val,
-                          "p": _pack(s["params"]), "m": _pack(s["m"]), "v": _pack(s["v"]),
-                          "stats": _pack([stats])}
-            gathered = gather(msg)
-            for t in tasks:
-                s = state[t]
-                if s["stopped"]:
-                    continue
-                entries = [g[str(t)] for g in gathered if str(t) in g]
-                vsum = np.sum([e["val"] for e in entries], axis=0)
-                val_loss = float(vsum[0] / vsum[2]) if vsum[2] > 0 else None
-                val_acc = float(vsum[1] / vsum[2]) if vsum[2] > 0 else None
-                if epoch > 0:
-                    # Validation of the parameters reached after the previous round.
-                    s["rows"][-1].update({"val_loss": val_loss, "val_accuracy": val_acc})
-                    if _update_stopping(s, cfg, None, val_loss, val_acc, sync_every, s["validated"]):
-                        continue
-                total = sum(e["n"] for e in entries)
-                if total > 0:
-                    for key in ("params", "m", "v"):
-                        acc = None
-                        for e in entries:
-                            arr = _unpack(e[key[0]], s[key])
-                            acc = [a * e["n"] for a in arr] if acc is None else \
-                                [a + b * e["n"] for a, b in zip(acc, arr)]
-                        s[key] = [a / total for a in acc]
-                s["step"] = max([e["step"] for e in entries] + [s["step"]])
-                stats = sum((_unpack(e["stats"], [np.zeros(stat_len)])[0] for e in entries),
-                            np.zeros(stat_len))
-                train_loss = sum(e["loss"] for e in entries) / total if total else None
-                s["epochs"] = epoch + n_ep
-                row = {"task": t, "epoch": epoch + n_ep, "loss": train_loss,
-                       "val_loss": None, "val_accuracy": None}
-                row.update(_epoch_metrics(stats))
-                s["rows"].append(row)
-                if cfg.monitor == "loss":
-                    _update_stopping(s, cfg, train_loss, None, None, sync_every, s["params"])
-            epoch += n_ep
-
-        # Validate the last parameters of tasks that ran out of epochs.
-        final_msg = {t: _validation_sums(state[t]["params"], per_task[t]) for t in tasks
-                     if not state[t]["stopped"]}
-        if final_msg:
-            gathered = gather(final_msg)
-            for t in final_msg:
-                s = state[t]
-                vsum = np.sum([g[str(t)] for g in gathered if str(t) in g], axis=0)
-                val_loss = float(vsum[0] / vsum[2]) if vsum[2] > 0 else None
-                val_acc = float(vsum[1] / vsum[2]) if vsum[2] > 0 else None
-                if s["rows"]:
-                    s["rows"][-1].update({"val_loss": val_loss, "val_accuracy": val_acc})
-                _update_stopping(s, cfg, None, val_loss, val_acc, sync_every, s["params"])
-
-        if shard == 0:
-            out = []
-            for t in tasks:
-                s = state[t]
-                if cfg.monitor in ("val_loss", "val_accuracy") and s["best_params"] is not None:
-                    final = s["best_params"]
-                else:
-                    final = s["params"]
-                out.append({"task": t, "params": params_to_json(final),
-                            "history": json.dumps(s["rows"]),
-                            "epochs_run": s["epochs"]})
-            yield pd.DataFrame(out)
-
-    return run
-
-
-def _update_stopping(s: dict, cfg: NetworkConfig, loss, val_loss, val_acc,
-                     epochs_per_round: int, params: list[np.ndarray]) -> bool:
-    """Apply the stopping rule after a round; True when the task stops.
-
-    For the validation rules, ``params`` are the parameters that were
-    validated; the best of them are kept. Patience counts epochs.
-    """
-    if cfg.monitor is None:
-        return False
-    if cfg.monitor == "loss":
-        if loss is None:
-            return False
-        if s["best"] is not None and loss > s["best"] - cfg.tol:
-            s["bad"] += epochs_per_round
-        else:
-            s["bad"] = 0
-        if s["best"] is None or loss < s["best"]:
-            s["best"] = loss
-        if s["bad"] > cfg.patience:
-            s["stopped"] = True
-        return s["stopped"]
-    value = val_loss if cfg.monitor == "val_loss" else val_acc
+        loss_sum += loss * len(idx)
+        stats += _epoch_stats(p, y[idx], w[idx])
+    return (loss_sum / len(y) if len(y) else None), stats
+
+
+def _validate(params: list[np.ndarray], x: np.ndarray, y: np.ndarray, w: np.ndarray
+              ) -> tuple[float | None, float | None]:
+    """Weighted mean loss and accuracy; none without rows."""
+    if not len(y) or not w.sum():
+        return None, None
+    p = forward(params, x)
+    return (float(np.sum(w * _log_loss(p, y)) / w.sum()),
+            float(np.sum(w * ((p >= 0.5) == (y == 1))) / w.sum()))
+
+
+def _should_stop(state: dict, cfg: NetworkConfig, loss, val_loss, val_accuracy) -> bool:
+    """Apply the stopping rule after an epoch and keep the best weights."""
+    value = {"loss": loss, "val_loss": val_loss,
+             "val_accuracy": None if val_accuracy is None else -val_accuracy}.get(cfg.monitor)
     if value is None:
         return False
-    better = (s["best"] is None or
-              (value < s["best"] if cfg.monitor == "val_loss" else value > s["best"]))
-    if better:
-        s["best"] = value
-        s["best_params"] = [p.copy() for p in params]
-        s["bad"] = 0
-    else:
-        s["bad"] += epochs_per_round
-        if s["bad"] >= cfg.patience:
-            s["stopped"] = True
-    return s["stopped"]
+    best = state["best"]
+    stalled = best is not None and (value > best - cfg.tol if cfg.monitor == "loss" else value >= best)
+    state["bad"] = state["bad"] + 1 if stalled else 0
+    if best is None or value < best:
+        state["best"] = value
+        if cfg.monitor != "loss":
+            state["best_params"] = [p.copy() for p in state["params"]]
+    return state["bad"] > cfg.patience if cfg.monitor == "loss" else state["bad"] >= cfg.patience
+
+
+def fit_one(task: int, data: pd.DataFrame, cfg: NetworkConfig, n_features: int
+            ) -> tuple[list[np.ndarray], list[dict], int]:
+    """Train the network of one task. Returns its parameters, one history row
+    per epoch, and the number of epochs run."""
+    data = data.sort_values("key", kind="stable")
+    x = np.array(data["features"].tolist(), dtype=np.float64).reshape(-1, n_features)
+    y, w = (data[c].to_numpy(dtype=np.float64) for c in ("label", "weight"))
+    watched = data["monitor"].to_numpy(dtype=bool)
+    params = _init_params(n_features, cfg.hidden, np.random.default_rng([cfg.seed, task]))
+    state = {"params": params, "m": [np.zeros_like(p) for p in params],
+             "v": [np.zeros_like(p) for p in params], "step": 0, "best": None, "best_params": None, "bad": 0}
+    history = []
+    for epoch in range(cfg.max_epochs):
+        loss, stats = _epoch(state, x[~watched], y[~watched], w[~watched], cfg,
+                             np.random.default_rng([cfg.seed, task, epoch]))
+        val_loss, val_accuracy = _validate(state["params"], x[watched], y[watched], w[watched])
+        history.append({"task": task, "epoch": epoch + 1, "loss": loss, "val_loss": val_loss,
+                        "val_accuracy": val_accuracy} | _epoch_metrics(stats))
+        if _should_stop(state, cfg, loss, val_loss, val_accuracy):
+            break
+    return state["best_params"] or state["params"], history, len(history)
 
 
 def _padded(features: Column, width: int) -> Column:
@@ -452,13 +298,9 @@ def train(rows: DataFrame, cfg: NetworkConfig, n_features: int, tasks: list[int]
 
     ``rows`` holds training rows and, when ``monitor_col`` is true, the rows
     the stopping rule watches. ``weight_col`` gives row weights (default 1).
-    ``key_col`` fixes which shard a row lands in, so reruns are repeatable.
-
-    One shard trains without any synchronisation. With several shards the
-    tasks synchronise every ``sync_every`` epochs (local SGD), as each
-    synchronisation of a barrier stage costs about a second.
+    ``key_col`` decides which rows of a large table are used, and their order.
+    A task without rows keeps its initial parameters.
     """
-    spark = rows.sparkSession
     tasks = tasks or [0]
     prepared = rows.select(
         (F.col(task_col) if task_col else F.lit(0)).cast("int").alias("task"),
@@ -466,16 +308,25 @@ def train(rows: DataFrame, cfg: NetworkConfig, n_features: int, tasks: list[int]
         F.col(label_col).cast("double").alias("label"),
         (F.col(weight_col) if weight_col else F.lit(1.0)).cast("double").alias("weight"),
         (F.coalesce(F.col(monitor_col), F.lit(False)) if monitor_col else F.lit(False)).alias("monitor"),
-        F.col(key_col).alias("_key"))
-    n_rows = prepared.count()
-    slots = spark.sparkContext.defaultParallelism
-    shards = max(1, min(slots, cfg.max_shards or slots,
-                        math.ceil(n_rows / max(1, cfg.rows_per_shard))))
-    sync_every = 1 if shards == 1 else max(1, math.ceil(cfg.max_epochs / cfg.max_syncs))
-    sharded = prepared.repartition(shards, F.xxhash64("_key", "task")).drop("_key")
-    fn = _make_partition_trainer(cfg.to_json(), n_features, tasks, sync_every, shards > 1)
-    result = sharded.mapInPandas(fn, _RESULT_SCHEMA, barrier=shards > 1)
-    trained = TrainedNetworks(config=cfg, params={})
+        F.col(key_col).cast("string").alias("key"))
+    counts = {r["task"]: r["count"] for r in prepared.groupBy("task").count().collect()}
+    if max(counts.values(), default=0) > cfg.training_rows:
+        share = F.create_map(*(F.lit(v) for t, n in counts.items()
+                               for v in (t, min(1.0, cfg.training_rows / n))))
+        prepared = prepared.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000))
+                                  < share[F.col("task")] * 1_000_000)
+
+    def fit(data: pd.DataFrame) -> pd.DataFrame:
+        task = int(data["task"].iloc[0])
+        params, history, epochs = fit_one(task, data, cfg, n_features)
+        return pd.DataFrame([{"task": task, "params": params_to_json(params),
+                              "history": json.dumps(history), "epochs_run": epochs}])
+
+    # A fixed number of partitions keeps adaptive execution from putting
+    # several networks into one task because their rows are few.
+    result = prepared.repartition(4 * len(tasks), "task").groupBy("task").applyInPandas(fit, _RESULT_SCHEMA)
+    trained = TrainedNetworks(config=cfg, params={
+        t: _init_params(n_features, cfg.hidden, np.random.default_rng([cfg.seed, t])) for t in tasks})
     for r in result.collect():
         trained.params[r.task] = params_from_json(r.params)
         trained.history.extend(json.loads(r.history))

@@ -28,6 +28,10 @@ METRIC_NAMES = ["accuracy", "precision", "recall", "f1", "roc_auc"]
 
 DEFAULT_BUCKETS = 1024
 
+# Bins of the approximate AUC. Pairs within one bin count one half, which in a
+# small group shifts the result noticeably unless bins are narrow.
+AUC_BINS = 10_000
+
 
 def join_on_groups(left: DataFrame, right: DataFrame, cols: list[str],
                    how: str = "inner") -> DataFrame:
@@ -256,7 +260,7 @@ def nearest_operating_point(curve: DataFrame, group_cols: list[str],
     return best.select(*group_cols, "_p.threshold", "_p.precision", "_p.recall")
 
 
-def binned_auc(scored: DataFrame, group_cols: list[str], bins: int = 200,
+def binned_auc(scored: DataFrame, group_cols: list[str], bins: int = AUC_BINS,
                label_col: str = "label", score_col: str = "score") -> DataFrame:
     """Approximate ROC AUC from a histogram of ``bins`` equal-width score bins
     on [0, 1], built in one aggregation pass; pairs in the same bin count one

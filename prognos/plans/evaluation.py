@@ -138,16 +138,16 @@ FROM r GROUP BY model, "repeat"
 """
 
 
-def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.distinct_scores(tables.model_scores(spark, data_dir))
+def _scores(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
+    """Logged scores without copies. Copies are equal in every column, so
+    ``where`` is applied first and reaches the scan."""
+    scores = tables.model_scores(spark, data_dir)
+    return M.distinct_scores(scores if where is None else scores.where(where))
 
 
 def _counts(spark: SparkSession, data_dir: str, group_cols: list[str] = G,
             where=None) -> DataFrame:
-    scores = _scores(spark, data_dir)
-    if where is not None:
-        scores = scores.where(where)
-    return M.score_counts(scores, group_cols)
+    return M.score_counts(_scores(spark, data_dir, where), group_cols)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,8 +190,8 @@ def nearest_operating_point(spark: SparkSession, data_dir: str, target: float =
     return M.nearest_operating_point(M.pr_curve(_counts(spark, data_dir), G), G, target)
 
 
-def binned_auc(spark: SparkSession, data_dir: str, bins: int = 200) -> DataFrame:
-    """Approximate AUC per group from a 200-bin score histogram, one pass."""
+def binned_auc(spark: SparkSession, data_dir: str, bins: int = M.AUC_BINS) -> DataFrame:
+    """Approximate AUC per group from a fine score histogram, one pass."""
     return M.binned_auc(_scores(spark, data_dir), G, bins)
 
 

@@ -91,18 +91,15 @@ def gradient_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 20
 
 
 def _monitor_rows(feats: DataFrame, cfg: NetworkConfig) -> DataFrame:
-    """Training rows plus a ``monitor`` flag for the rows the stopping rule
-    watches: 15 % of the training rows (stratified) for accuracy-based
-    stopping, the validation split for loss-based stopping."""
-    train = feats.where(F.col("split") == "train")
+    """Training rows, and rows that only measure each epoch, flagged
+    ``monitor``: 15 % of the training rows (stratified) for accuracy-based
+    stopping, else the validation split."""
     if cfg.monitor == "val_accuracy":
-        held = SP.stratified_split(train, presets.EARLY_STOP_FRACTION, purpose="early_stop",
-                                   label_col="label", out_col="_part")
+        held = SP.stratified_split(feats.where(F.col("split") == "train"), presets.EARLY_STOP_FRACTION,
+                                   purpose="early_stop", label_col="label", out_col="_part")
         return held.withColumn("monitor", F.col("_part") == "holdout").drop("_part")
-    if cfg.monitor == "val_loss":
-        return feats.where(F.col("split").isin("train", "validation")) \
-            .withColumn("monitor", F.col("split") == "validation")
-    return train.withColumn("monitor", F.lit(False))
+    return feats.where(F.col("split").isin("train", "validation")) \
+        .withColumn("monitor", F.col("split") == "validation")
 
 
 def fit_network(feats: DataFrame, width: int, cfg: NetworkConfig, weighted: bool = False,

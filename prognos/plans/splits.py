@@ -150,8 +150,8 @@ def fold_preprocessing_stats(spark: SparkSession, data_dir: str,
     training cases of (repeat, fold) are the cases scored in another fold of
     the same repeat.
     """
-    scores = distinct_scores(tables.model_scores(spark, data_dir))
-    assign = (scores.where((F.col("split") == "cv") & (F.col("model") == model))
+    logged = tables.model_scores(spark, data_dir).where((F.col("split") == "cv") & (F.col("model") == model))
+    assign = (distinct_scores(logged)
               .select("repeat", F.col("fold").alias("_case_fold"), "case_id").distinct())
     fold_list = assign.select(F.col("repeat").alias("_r"), F.col("_case_fold").alias("fold")).distinct()
     train_keys = assign.join(

@@ -28,7 +28,7 @@ from prognos.operators import summary as S
 from prognos.plans import cohort as cohort_jobs
 from prognos.plans import evaluation as eval_jobs
 from prognos.plans import models as model_jobs
-from prognos.session import new_run_path, output_root, pin
+from prognos.session import new_run_path, pin
 from prognos.sources import tables
 
 log = logging.getLogger(__name__)
@@ -402,8 +402,7 @@ def full_study(spark: SparkSession, data_dir: str) -> DataFrame:
     shards (logging its profile), then on the delivered case table: add
     interactions, profile, split, fit and tune every configuration, run the
     repeated cross-validation and save the results document."""
-    built = cohort_jobs.load_or_build_cohort(spark, data_dir,
-                                             f"{output_root(spark)}/full_study_cohort")
+    built = cohort_jobs.load_or_build_cohort(spark, data_dir)
     log.info("case table built from label shards: %s rows", built.count())
     cases = P.distinct_cases(tables.cohort_cases(spark, data_dir))
     log.info("profile: %s", P.null_counts(FE.interaction_features(cases)).collect())

@@ -39,6 +39,10 @@ def build_session(master: str | None = None, app_name: str = "prognos",
     return spark
 
 
+# Temporary folders of local sessions without a checkpoint folder, by application.
+_local_roots: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -46,7 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     without the setting gets a fresh temporary folder, so that tests and
     single-machine runs work out of the box.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    application = spark.sparkContext.applicationId
+    root = spark.conf.get("spark.checkpoint.dir", None) or _local_roots.get(application)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -54,7 +59,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage")
-        root = tempfile.mkdtemp(prefix="prognos-ckpt-")
+        root = _local_roots[application] = tempfile.mkdtemp(prefix="prognos-ckpt-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
