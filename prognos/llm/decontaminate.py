@@ -23,19 +23,24 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prognos.llm.textblocks import LOWER, Block, blocks, owner, word_hashes, word_spans
+from prognos.llm.textblocks import LOWER, Block, blocks, owner, short_word_hashes, word_spans
 
 # Hashed words, and dimensions of the latent space.
 FEATURES = 1 << 13
 RANK = 32
 
-# Words of a passage, and how far apart passages start in a search.
+# Words of a passage, and how far apart passages start in a search; a passage
+# is a whole number of steps.
 PASSAGE = 24
 STEP = 8
 
+# Letters in lower case and digits stay; ASCII punctuation counts as white space.
+PLAIN = LOWER.copy()
+PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 0x20
+
 # Least cosine of a candidate, and the least part of its words that the item has.
-NEAR = 0.6
-COMMON = 0.5
+NEAR = 0.65
+COMMON = 0.6
 
 # Shares of an item's words that must occur in order: alone, or with the answer.
 ALONE = 0.8
@@ -56,8 +61,10 @@ class LatentSpace:
     basis: np.ndarray
 
     @property
-    def words(self) -> np.ndarray:
-        return self.basis * self.weights[:, None]
+    def table(self) -> np.ndarray:
+        """The latent vector of every hashed word, and zeros for no word."""
+        return np.vstack([self.basis * self.weights[:, None],
+                          np.zeros(self.basis.shape[1])]).astype(np.float32)
 
 
 @dataclass
@@ -68,31 +75,32 @@ class Item:
 
 def _words(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every word without the punctuation around it, in lower case."""
-    letters = LOWER[block.data]
-    plain = (letters >= 0x80) | ((letters >= 0x61) & (letters <= 0x7A)) | ((letters >= 0x30) & (letters <= 0x39))
-    block = Block(block.first, np.where(plain, letters, np.uint8(0x20)), block.offsets)
+    block = Block(block.first, PLAIN[block.data], block.offsets)
     starts, ends, bounds = word_spans(block)
-    return word_hashes(block.data, starts, ends), bounds
+    return short_word_hashes(block.data, starts, ends), bounds
 
 
 def _feature(words: np.ndarray) -> np.ndarray:
-    return (words >> np.uint64(64 - FEATURES.bit_length() + 1)).astype(np.int64)
+    return (words >> np.uint32(32 - FEATURES.bit_length() + 1)).astype(np.int64)
 
 
-def _passages(bounds: np.ndarray) -> np.ndarray:
-    """The first word of each of the passages that the texts divide into."""
-    firsts = [np.arange(a, b, PASSAGE) for a, b in zip(bounds[:-1], bounds[1:]) if b > a]
-    return np.concatenate([*firsts, bounds[-1:]]) if firsts else bounds[-1:]
+def _rows_of(features: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words of each text in rows of ``length``, the last filled up with
+    FEATURES, and the index of each text's first row."""
+    firsts = np.concatenate([[0], np.cumsum(-(-np.diff(bounds) // length))])
+    text = owner(bounds)
+    place = np.arange(len(features)) - bounds[text] + firsts[text] * length
+    rows = np.full(firsts[-1] * length, FEATURES, dtype=np.int64)
+    rows[place] = features
+    return rows.reshape(-1, length), firsts
 
 
-def _sum_rows(rows: np.ndarray, keys: np.ndarray, size: int) -> np.ndarray:
-    """The sums of the rows with each key."""
-    out = np.zeros((size, rows.shape[1]), dtype=np.float64)
-    order = np.argsort(keys, kind="stable")
-    ordered = keys[order]
-    firsts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    out[ordered[firsts]] = np.add.reduceat(rows[order], firsts, axis=0)
-    return out
+def _sum_words(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The sum of the table's lines for the words of each row."""
+    total = table[rows[:, 0]]
+    for column in rows.T[1:]:
+        total += table[column]
+    return total
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,10 +109,10 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch.column("text")):
             words, bounds = _words(block)
-            firsts = _passages(bounds)
-            pairs = np.unique(owner(firsts) * FEATURES + _feature(words)) if len(words) else np.zeros(0, int)
-            counts[:FEATURES] += np.bincount(pairs % FEATURES, minlength=FEATURES)
-            counts[FEATURES] += len(firsts) - 1
+            rows = np.sort(_rows_of(_feature(words), bounds, PASSAGE)[0].astype(np.int16), axis=1)
+            rows[:, 1:][rows[:, 1:] == rows[:, :-1]] = FEATURES
+            counts[:FEATURES] += np.bincount(rows.ravel(), minlength=FEATURES + 1)[:FEATURES]
+            counts[FEATURES] += len(rows)
     yield _features(counts[:, None])
 
 
@@ -117,18 +125,20 @@ def _features(rows: np.ndarray) -> pa.RecordBatch:
 
 def _multiply(batches: Iterator[pa.RecordBatch], space: LatentSpace) -> Iterator[pa.RecordBatch]:
     """The task's share of AᵀA·basis, where A has a unit TF-IDF row per passage."""
-    total = np.zeros((FEATURES, space.basis.shape[1]))
-    table = space.words.astype(np.float32)
+    total = np.zeros((space.basis.shape[1], FEATURES + 1))
+    table, weights = space.table, np.append(space.weights, 0.0).astype(np.float32)
     for batch in batches:
         for block in blocks(batch.column("text"), 1_000_000):
             words, bounds = _words(block)
             if not len(words):
                 continue
-            firsts, features = _passages(bounds), _feature(words)
-            passage, weights = owner(firsts), space.weights[features]
-            norm = np.add.reduceat(weights ** 2, firsts[:-1])
-            latent = np.add.reduceat(table[features], firsts[:-1], axis=0) / np.maximum(norm, 1e-12)[:, None]
-            total += _sum_rows((latent[passage] * weights[:, None]).astype(np.float32), features, FEATURES)
+            rows, _ = _rows_of(_feature(words), bounds, PASSAGE)
+            norm = (weights[rows] ** 2).sum(axis=1)
+            latent = (_sum_words(table, rows) / norm[:, None]).T.astype(np.float64)
+            flat = rows.ravel()
+            for k, values in enumerate(latent):
+                total[k] += np.bincount(flat, weights=np.repeat(values, PASSAGE), minlength=FEATURES + 1)
+    total = (total[:, :FEATURES] * space.weights).T
     yield _features(total)
 
 
@@ -171,7 +181,7 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 def _item_passages(items: list[Item], space: LatentSpace) -> tuple[np.ndarray, np.ndarray]:
     """The direction of every passage of the items, and whose it is. An item's
     last passage ends with the item."""
-    table, rows, whose = space.words, [], []
+    table, rows, whose = space.table, [], []
     for i, item in enumerate(items):
         last = max(len(item.words) - PASSAGE, 0)
         for start in sorted({*range(0, last, PASSAGE), last}):
@@ -180,24 +190,27 @@ def _item_passages(items: list[Item], space: LatentSpace) -> tuple[np.ndarray, n
     return _unit(np.array(rows)).astype(np.float32), np.array(whose)
 
 
-def common_in_order(item: np.ndarray, text: np.ndarray) -> int:
-    """Length of the longest common subsequence, one bit per word of the item."""
+def common_in_order(item: np.ndarray, text: np.ndarray, least: float = 0) -> int:
+    """Length of the longest common subsequence, one bit per word of the item;
+    0 if the text has fewer than ``least`` of the item's words at all."""
     places: dict[int, int] = {}
     for i, word in enumerate(item.tolist()):
         places[word] = places.get(word, 0) | 1 << i
+    matches = [places[word] for word in text.tolist() if word in places]
+    if len(matches) < least:
+        return 0
     full = (1 << len(item)) - 1
     open_bits = full
-    for word in text.tolist():
-        match = open_bits & places.get(word, 0)
-        if match:
-            open_bits = (open_bits + match | open_bits - match) & full
+    for places_of_word in matches:
+        match = open_bits & places_of_word
+        open_bits = (open_bits + match | open_bits - match) & full
     return len(item) - open_bits.bit_count()
 
 
 def _leak(item: np.ndarray, text: np.ndarray) -> float:
     """The share of the item's words that the text has in order, or 0 if that
     makes no leak."""
-    share = common_in_order(item, text) / len(item)
+    share = common_in_order(item, text, WITH_ANSWER * len(item)) / len(item)
     if share >= ALONE:
         return share
     answer = item[-max(len(item) // ANSWER_PART, 1):]
@@ -207,8 +220,8 @@ def _leak(item: np.ndarray, text: np.ndarray) -> float:
 def _search(batches: Iterator[pa.RecordBatch], space: LatentSpace, items: list[Item]
             ) -> Iterator[pa.RecordBatch]:
     directions, whose = _item_passages(items, space)
-    table = space.words.astype(np.float32)
-    holds = np.zeros((len(items), FEATURES), dtype=bool)
+    table = space.table
+    holds = np.zeros((len(items), FEATURES + 1), dtype=bool)
     for i, item in enumerate(items):
         holds[i, _feature(item.words)] = True
     lengths = np.array([min(len(item.words), PASSAGE) for item in items])
@@ -218,28 +231,30 @@ def _search(batches: Iterator[pa.RecordBatch], space: LatentSpace, items: list[I
             words, bounds = _words(block)
             if not len(words):
                 continue
-            features = _feature(words)
-            sums = np.zeros((len(words) + 1, table.shape[1]))
-            np.cumsum(table[features], axis=0, out=sums[1:])
-            text = owner(bounds)
-            starts = np.flatnonzero((np.arange(len(words)) - bounds[text]) % STEP == 0)
-            ends = np.minimum(starts + PASSAGE, bounds[text[starts] + 1])
-            for a in range(0, len(starts), 8192):
-                first, end = starts[a:a + 8192], ends[a:a + 8192]
-                cosine = _unit(sums[end] - sums[first]).astype(np.float32) @ directions.T
+            steps, firsts = _rows_of(_feature(words), bounds, STEP)
+            sums, text = _sum_words(table, steps), owner(firsts)
+            # A passage is a few steps of one text; the last ones are shorter.
+            parts = [np.minimum(np.arange(len(steps)) + i, len(steps)) for i in range(PASSAGE // STEP)]
+            steps = np.vstack([steps, np.full(STEP, FEATURES)])
+            sums = np.vstack([sums, np.zeros(sums.shape[1], dtype=np.float32)])
+            parts = [np.where(np.append(text, -1)[p] == text, p, len(text)) for p in parts]
+            starts = bounds[text] + (np.arange(len(text)) - firsts[text]) * STEP
+            for a in range(0, len(text), 8192):
+                near_parts = [p[a:a + 8192] for p in parts]
+                first = starts[a:a + 8192]
+                row_of = text[a:a + 8192]
+                cosine = _unit(sum(sums[p] for p in near_parts)) @ directions.T
                 at, near = np.nonzero(cosine >= NEAR)
-                common = np.zeros(len(at), dtype=np.int64)
-                for k in range(PASSAGE):
-                    word = first[at] + k
-                    common += holds[whose[near], features[np.minimum(word, len(words) - 1)]] & (word < end[at])
-                likely = common >= COMMON * lengths[whose[near]]
+                item_of = whose[near]
+                common = sum(holds[item_of[:, None], steps[p[at]]].sum(axis=1) for p in near_parts)
+                likely = common >= COMMON * lengths[item_of]
                 for i, j in zip(at[likely].tolist(), near[likely].tolist()):
-                    row, item = text[first[i]], items[whose[j]].words
+                    row, item = row_of[i], items[whose[j]].words
                     key = (block.first + int(row), int(whose[j]))
                     if found.get(key, (0, 0))[1] >= ALONE:
                         continue
                     around = words[max(first[i] - len(item), bounds[row]):min(
-                        end[i] + len(item), bounds[row + 1])]
+                        first[i] + PASSAGE + len(item), bounds[row + 1])]
                     share = _leak(item, around)
                     if share > found.get(key, (0, 0))[1]:
                         found[key] = float(cosine[i, j]), share
