@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ VOCABULARY = "word_bpe_49k.json"
 HASHED = 16
 CHUNK = 256
 
-# Entries kept per Python worker. A full store is emptied; that costs time only.
+# Entries kept by a task. A full store is emptied; that costs time only.
 KEPT_WORDS = 400_000
 KEPT_CHUNKS = 30_000
 
@@ -39,8 +40,6 @@ DIGESTS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 Encoding = tuple[int, str, str]
 NOTHING: Encoding = (0, "", "")
 
-_encoders: dict[str, ChunkEncoder] = {}
-
 
 class ChunkEncoder:
     """Encodes texts with a tokenizer that drops white space and never merges
@@ -48,13 +47,7 @@ class ChunkEncoder:
     both joined by single spaces, as the tokenizer's own decoding joins them."""
 
     def __init__(self, path: str):
-        # Spark runs one worker per core; threads inside it only get in the way.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = load_tokenizer(path)
         self.words: dict[str, Encoding] = {}
         self.chunks: dict[str, Chunk] = {}
 
@@ -121,11 +114,17 @@ def joined(found: list[Encoding]) -> Encoding:
     return sum(counts), " ".join(ids), " ".join(decoded)
 
 
-def encoder(path: str) -> ChunkEncoder:
-    """The worker's encoder for a vocabulary file, kept between tasks."""
-    if path not in _encoders:
-        _encoders[path] = ChunkEncoder(path)
-    return _encoders[path]
+@lru_cache(maxsize=1)
+def load_tokenizer(path: str):
+    """The tokenizer of a vocabulary file, kept between a worker's tasks."""
+    # Spark runs one worker per core; threads inside it only get in the way.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -187,7 +186,8 @@ def content_chunks(texts: pa.Array) -> Iterator[list[list[str]]]:
 
 def _encoded(batches: Iterator[pa.RecordBatch], path: str | None, digests: bool
              ) -> Iterator[pa.RecordBatch]:
-    tool = encoder(path or vocabulary_path())
+    # What a task has learnt goes with it, so later stages find the memory free.
+    tool = ChunkEncoder(path or vocabulary_path())
     for batch in batches:
         counts, ids, decoded = [], [], []
         for texts in content_chunks(batch.column("text")):

@@ -13,8 +13,9 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, RegexTokenizer, UnivariateFeatureSelector, VectorAssembler
+from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ FOLDS = 2
 FEATURES = 1 << 16
 
 # Words per category that tell its values apart best; the rest only adds noise.
-TELLING = 50
+TELLING = 100
 
 # The sample is small, so few tasks keep the many short training steps cheap.
 TRAINING_TASKS = 3
@@ -64,12 +65,14 @@ def _fit(rows: DataFrame, category: str, earlier: list[str]) -> PipelineModel |
     if found[0] is None or found[1] == found[2]:
         return float(found[0] or 0.0)
     label = f"{category}_label"
-    telling = UnivariateFeatureSelector(featuresCol="words", labelCol=label, outputCol="telling")
-    telling.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(TELLING)
+    labelled = labelled.withColumn(label, F.col(category).cast("double"))
+    # By the statistic itself: in a large sample many p-values are all 0.
+    telling = ChiSquareTest.test(labelled, "words", label, flatten=True) \
+        .orderBy(F.desc("statistic"), "featureIndex").limit(TELLING).collect()
+    words = VectorSlicer(inputCol="words", outputCol="telling", indices=sorted(r.featureIndex for r in telling))
     inputs = VectorAssembler(inputCols=["telling", *map(_probability, earlier)], outputCol="features")
-    learner = LogisticRegression(labelCol=label, maxIter=25, regParam=0.002, standardization=False)
-    return Pipeline(stages=[telling, inputs, learner]).fit(
-        labelled.withColumn(label, F.col(category).cast("double")))
+    learner = LogisticRegression(labelCol=label, maxIter=40, regParam=0.0005, standardization=False)
+    return Pipeline(stages=[words, inputs, learner]).fit(labelled)
 
 
 def fit_chain(labelled: DataFrame, categories: list[str], training_rows: int = TRAINING_ROWS
