@@ -341,3 +341,93 @@ SELECT metric,
   max(value) FILTER (WHERE model = 'net32_16_l2_bal_thr') AS net32_16_l2_bal_thr
 FROM long GROUP BY metric
 """
+
+
+CALIBRATION_SQL = """WITH
+s AS (SELECT DISTINCT score_id, model, split, label, score FROM model_scores
+      WHERE score IS NOT NULL AND NOT isnan(score)),
+d AS (SELECT *, 1 + (10 * (rank() OVER (PARTITION BY model, split ORDER BY score) - 1))
+                    // count(*) OVER (PARTITION BY model, split) AS decile FROM s)
+SELECT model, split, CAST(decile AS INTEGER) AS decile, count(*) AS n, avg(score) AS mean_score,
+  avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS observed_rate
+FROM d GROUP BY ALL
+"""
+
+
+def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed outcome rate against mean score per score decile, for each
+    model and split. Equal scores share a decile."""
+    groups = ["model", "split"]
+    counts = _counts(spark, data_dir, groups, ~F.isnan("score"))
+    run = M.with_running_counts(counts, groups)
+    n = F.col("pos") + F.col("neg")
+    decile = F.expr("cast(1 + 10 * (pos_below + neg_below) div (P + N) as int)")
+    return run.groupBy(*groups, decile.alias("decile")).agg(
+        F.sum(n).cast("bigint").alias("n"), (F.sum(F.col("score") * n) / F.sum(n)).alias("mean_score"),
+        (F.sum("pos") / F.sum(n)).alias("observed_rate"))
+
+
+AUC_DIFFERENCE_SQL = """WITH
+s AS (SELECT model, case_id, label, score FROM (SELECT DISTINCT * FROM model_scores)
+      WHERE split = 'test' AND score IS NOT NULL AND NOT isnan(score)
+      QUALIFY row_number() OVER (PARTITION BY model, case_id ORDER BY score_id DESC) = 1),
+c AS (SELECT a.model AS model_a, b.model AS model_b, a.case_id, a.label, a.score AS sa, b.score AS sb
+      FROM s a JOIN s b ON a.case_id = b.case_id AND a.label = b.label AND a.model < b.model),
+r AS (SELECT *,
+        count(*) OVER (PARTITION BY model_a, model_b, label) AS same,
+        count(*) OVER (PARTITION BY model_a, model_b) AS total,
+        rank() OVER (PARTITION BY model_a, model_b ORDER BY sa)
+          + (count(*) OVER (PARTITION BY model_a, model_b, sa) - 1) / 2.0 AS ra,
+        rank() OVER (PARTITION BY model_a, model_b, label ORDER BY sa)
+          + (count(*) OVER (PARTITION BY model_a, model_b, label, sa) - 1) / 2.0 AS la,
+        rank() OVER (PARTITION BY model_a, model_b ORDER BY sb)
+          + (count(*) OVER (PARTITION BY model_a, model_b, sb) - 1) / 2.0 AS rb,
+        rank() OVER (PARTITION BY model_a, model_b, label ORDER BY sb)
+          + (count(*) OVER (PARTITION BY model_a, model_b, label, sb) - 1) / 2.0 AS lb
+      FROM c),
+u AS (SELECT *, CASE WHEN label = 1 THEN (ra - la) / nullif(total - same, 0)
+                     ELSE 1 - (ra - la) / nullif(total - same, 0) END AS ua,
+             CASE WHEN label = 1 THEN (rb - lb) / nullif(total - same, 0)
+                  ELSE 1 - (rb - lb) / nullif(total - same, 0) END AS ub FROM r)
+SELECT model_a, model_b, count(*) AS n, avg(ua) FILTER (WHERE label = 1) AS auc_a,
+  avg(ub) FILTER (WHERE label = 1) AS auc_b, avg(ua - ub) FILTER (WHERE label = 1) AS difference,
+  sqrt(var_samp(ua - ub) FILTER (WHERE label = 1) / nullif(count(*) FILTER (WHERE label = 1), 0)
+     + var_samp(ua - ub) FILTER (WHERE label <> 1) / nullif(count(*) FILTER (WHERE label <> 1), 0)) AS std_error
+FROM u GROUP BY model_a, model_b
+"""
+
+
+def auc_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test AUC difference between each two models on the cases both scored,
+    with its standard error, to tell real gains from noise.
+
+    A case's placement is the share of the other class that its score ranks on
+    the right side of, ties counting half. The mean placement of the positives
+    is the AUC, and the spread of the placements' differences gives the error.
+    """
+    latest = M.distinct_scores(
+        tables.model_scores(spark, data_dir).where("split = 'test' and score is not null and not isnan(score)"),
+        ["score_id", "model", "case_id", "label", "score"]).groupBy("model", "case_id").agg(
+        F.max_by(F.struct("label", "score"), "score_id").alias("s"))
+    a, b = (latest.select(F.col("model").alias(f"model_{x}"), "case_id", "s.label",
+                          F.col("s.score").alias(f"score_{x}")) for x in "ab")
+    pairs = ["model_a", "model_b"]
+    rows = a.join(b, ["case_id", "label"]).where("model_a < model_b")
+    for x in "ab":
+        counts = M.score_counts(rows.withColumn("score", F.col(f"score_{x}")), pairs)
+        placed = M.with_running_counts(counts, pairs).select(
+            *pairs, F.col("score").alias(f"score_{x}"),
+            ((F.col("neg_below") + F.col("neg") / 2) / F.nullif("N", F.lit(0))).alias(f"positive_{x}"),
+            (1 - (F.col("pos_below") + F.col("pos") / 2) / F.nullif("P", F.lit(0))).alias(f"negative_{x}"))
+        rows = rows.join(placed, [*pairs, f"score_{x}"]).withColumn(
+            f"u_{x}", F.when(F.col("label") == 1, F.col(f"positive_{x}")).otherwise(F.col(f"negative_{x}")))
+    positive, gap = F.col("label") == 1, F.col("u_a") - F.col("u_b")
+
+    def error(of):
+        """Sample variance over the count; null below two rows."""
+        return F.var_samp(F.when(of, gap)) / F.nullif(F.count_if(of), F.lit(0))
+
+    return rows.groupBy(*pairs).agg(
+        F.count("*").alias("n"), F.avg(F.when(positive, F.col("u_a"))).alias("auc_a"),
+        F.avg(F.when(positive, F.col("u_b"))).alias("auc_b"),
+        F.avg(F.when(positive, gap)).alias("difference"), F.sqrt(error(positive) + error(~positive)).alias("std_error"))

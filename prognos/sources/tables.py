@@ -77,7 +77,19 @@ MARKER_DICTIONARY_SCHEMA = T.StructType([
     T.StructField("display_name", T.StringType()),
 ])
 
+# Clinical values of the label_shards cases. A case can have several records.
+CLINICAL_RECORDS_SCHEMA = T.StructType([
+    T.StructField("record_id", T.LongType()),
+    T.StructField("case_id", T.StringType()),
+    T.StructField("age", T.IntegerType()),
+    T.StructField("ajcc_stage", T.StringType()),
+    T.StructField("lymph_nodes", T.IntegerType()),
+    T.StructField("tmb", T.DoubleType()),
+    T.StructField("recorded_at", T.TimestampType()),
+])
+
 SCHEMAS = {
+    "clinical_records": CLINICAL_RECORDS_SCHEMA,
     "label_shards": LABEL_SHARDS_SCHEMA,
     "cohort_cases": COHORT_CASES_SCHEMA,
     "model_scores": MODEL_SCORES_SCHEMA,
@@ -104,6 +116,10 @@ def label_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "label_shards")
 
 
+def clinical_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "clinical_records")
+
+
 def cohort_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cohort_cases")
 

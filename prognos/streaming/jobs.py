@@ -23,8 +23,10 @@ def _stream_source(spark: SparkSession, path: str, name: str, max_files: int | N
     reader = spark.readStream.schema(tables.SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    # A glob matches both a single Parquet file and a folder of part files.
-    return reader.parquet(path.rstrip("/") + "*")
+    # A stream reads folders or patterns. This pattern matches the path alone,
+    # be it a single file or a folder of part files.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _run(query_writer, checkpoint: str):
@@ -48,13 +50,14 @@ def cohort_upsert_stream(spark: SparkSession, source: str, root: str,
         empty_like(spark, tables.LABEL_SHARDS_SCHEMA))))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tagged = ops.tag_label_rows(batch)
+        tagged = ops.tag_label_rows(batch).persist()
         ops.quarantine_rows(tagged).write.mode("overwrite").parquet(
             f"{root}/quarantine/batch={batch_id:012d}")
         updates = ops.merge_wide(ops.good_rows(tagged))
         previous = table.latest_before(batch_id)
         stored = table.read(previous) if previous is not None else empty_wide
         table.write(ops.upsert_wide(stored, updates), batch_id)
+        tagged.unpersist()
 
     stream = _stream_source(spark, source, "label_shards", max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(apply), f"{root}/_checkpoint")
@@ -81,11 +84,13 @@ def score_metrics_stream(spark: SparkSession, source: str, root: str,
     empty_counts = M.score_counts(empty_like(spark, tables.MODEL_SCORES_SCHEMA), M.SCORE_GROUP)
 
     def apply(updates: DataFrame, batch_id: int) -> None:
+        updates = updates.persist()
         previous = counts_table.latest_before(batch_id)
         stored = counts_table.read(previous) if previous is not None else empty_counts
         current = null_safe_anti_join(stored, updates, keys).unionByName(updates)
         counts_table.write(current, batch_id)
         metrics_table.write(M.metric_block(counts_table.read(batch_id), M.SCORE_GROUP), batch_id)
+        updates.unpersist()
 
     stream = (_stream_source(spark, source, "model_scores", max_files_per_trigger)
               .dropDuplicates(["score_id"]))

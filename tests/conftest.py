@@ -16,7 +16,7 @@ import pytest
 from prognos.session import build_session
 
 TABLES = ["label_shards", "cohort_cases", "model_scores", "model_configs",
-          "marker_dictionary", "orders", "customer"]
+          "marker_dictionary", "clinical_records", "orders", "customer"]
 
 
 def data_root() -> str:

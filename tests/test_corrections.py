@@ -13,8 +13,9 @@ from prognos.functions import labels as L
 from prognos.models import mlp
 from prognos.models.mlp import NetworkConfig
 from prognos.operators import metrics as M
-from prognos.plans import evaluation, models
+from prognos.plans import cohort, evaluation, models
 from prognos.sources import sinks
+from tests.conftest import assert_same_as_sql
 
 
 def test_all_white_space_is_trimmed(spark):
@@ -71,3 +72,13 @@ def test_epochs_and_stopping_of_the_study_networks(spark, sf):
         assert epochs == last == with_loss, name
     stopped = {r.model: r for r in models.early_stopping(spark, sf).collect()}
     assert all(r.epochs_run - r.best_epoch == r.patience or not r.stopped_early for r in stopped.values())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize(("job", "sql"), [
+    (evaluation.calibration_table, evaluation.CALIBRATION_SQL),
+    (evaluation.auc_difference, evaluation.AUC_DIFFERENCE_SQL),
+    (cohort.case_feature_table, cohort.CASE_FEATURES_SQL)])
+def test_added_jobs_match_sql(spark, job, sql, folder):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same_as_sql(job(spark, path), sql, path)
