@@ -6,7 +6,9 @@ centroid, and a vector near a boundary to a few more. The centroids are few
 enough for memory, and a graph that joins each to its nearest ones finds those
 near a vector. A search reads the lists whose centroids are not much farther
 away than the nearest one, so an easy query reads few lists and a hard one
-more, and compares their vectors exactly.
+more, and compares their vectors exactly. How many lists and how much farther
+is learnt from the neighbours within the sample, so that a search finds as many
+neighbours among thousands of lists as among a few.
 """
 
 from __future__ import annotations
@@ -35,10 +37,15 @@ COPIES = 4
 NEAR = 1.1
 
 # A search reads up to PROBES lists whose centroids are at most FAR times as
-# far away as the nearest, and the LEAST_PROBES nearest in any case.
+# far away as the nearest, and the LEAST_PROBES nearest in any case. Both limits
+# rise until each lets through FOUND_SHARE of the TRIAL_NEIGHBOURS nearest
+# vectors of TRIALS vectors of the sample.
 PROBES = 128
 LEAST_PROBES = 16
 FAR = 1.2
+FOUND_SHARE = 0.97
+TRIALS = 500
+TRIAL_NEIGHBOURS = 10
 
 # Vectors of a list compared in one task; longer lists are split.
 TASK_ROWS = 20_000
@@ -61,6 +68,8 @@ class CentroidGraph:
         visited, for all vectors at once."""
         rows, total = len(vectors), len(self.centroids)
         width = min(width, total)
+        if 8 * width > total:  # the walk would visit most centroids
+            return self.ranked(vectors, width)
         at = np.arange(rows)[:, None]
         seen = np.zeros((rows, total), dtype=bool)
         entry = np.unique(np.linspace(0, total - 1, max(width, DEGREE)).astype(int))
@@ -86,6 +95,13 @@ class CentroidGraph:
             pool, distance = np.hstack([pool, added]), np.hstack([distance, fresh])
             done = np.hstack([done, ~np.isfinite(fresh)])
 
+    def ranked(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The same, exactly, by comparing every vector with all centroids."""
+        centroids, vectors = self.centroids.astype(np.float64), vectors.astype(np.float64)
+        square = (vectors ** 2).sum(axis=1)[:, None] + (centroids ** 2).sum(axis=1) - 2 * vectors @ centroids.T
+        order = np.argsort(square, axis=1, kind="stable")[:, :width]
+        return order, np.sqrt(np.maximum(np.take_along_axis(square, order, axis=1), 0))
+
     def _distance(self, vectors: np.ndarray, pool: np.ndarray) -> np.ndarray:
         gap = self.centroids[pool] - vectors[:, None, :]
         return np.einsum("ijk,ijk->ij", gap, gap).astype(np.float64)
@@ -93,10 +109,13 @@ class CentroidGraph:
 
 @dataclass
 class VectorIndex:
-    """The centroids and the table of posting lists."""
+    """The centroids, the table of posting lists, and how many lists a search
+    reads at most and up to which multiple of the nearest centroid's distance."""
 
     graph: CentroidGraph | None
     postings: DataFrame
+    probes: int = PROBES
+    far: float = FAR
 
 
 def balanced_centroids(sample: np.ndarray, lists: int) -> np.ndarray:
@@ -142,6 +161,34 @@ def _lists(vectors: np.ndarray, graph: CentroidGraph, width: int, ratio: float,
     return rows, pool[rows, places]
 
 
+def search_limits(sample: np.ndarray, graph: CentroidGraph) -> tuple[int, float]:
+    """How many lists, and lists up to which multiple of the nearest centroid's
+    distance, hold FOUND_SHARE of the nearest vectors within the sample; PROBES
+    and FAR at least. A larger table has nearer neighbours, which need less."""
+    total = len(graph.centroids)
+    if total <= LEAST_PROBES or len(sample) < 2:
+        return PROBES, FAR
+    stored = sample.astype(np.float64)
+    square = (stored ** 2).sum(axis=1)
+    trials = np.unique(np.linspace(0, len(sample) - 1, TRIALS).astype(int))
+    count = min(TRIAL_NEIGHBOURS, len(sample) - 1)
+    ranks, ratios = [], []
+    for some in np.array_split(trials, -(-len(trials) // 50)):
+        gaps = square - 2 * stored[some] @ stored.T
+        gaps[np.arange(len(some)), some] = np.inf
+        near = np.argpartition(gaps, count - 1, axis=1)[:, :count].ravel()
+        order, distance = graph.ranked(sample[some], total)
+        place = np.argsort(order, axis=1)
+        rows, lists = _lists(sample[near], graph, COPIES, NEAR)
+        first = np.full(len(near), total)
+        np.minimum.at(first, rows, place[rows // count, lists])
+        ranks.append(first + 1)
+        ratios.append(distance[np.arange(len(near)) // count, first]
+                      / np.maximum(np.repeat(distance[:, 0], count), 1e-12))
+    probes, far = (np.quantile(np.concatenate(x), FOUND_SHARE, method="higher") for x in (ranks, ratios))
+    return max(PROBES, int(probes)), max(FAR, float(far))
+
+
 def _post(batches: Iterator[pa.RecordBatch], graph: CentroidGraph, width: int, ratio: float,
           least: int = 1) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -179,7 +226,7 @@ def build_index(vectors: DataFrame, sample_rows: int = SAMPLE_ROWS) -> VectorInd
     lists = min(MOST_LISTS, max(1, rows // ROWS_PER_LIST))
     graph = _graph(balanced_centroids(_matrix(sample), lists))
     return VectorIndex(graph, pin(vectors.mapInArrow(
-        lambda b: _post(b, graph, COPIES, NEAR), POSTINGS)))
+        lambda b: _post(b, graph, COPIES, NEAR), POSTINGS)), *search_limits(_matrix(sample), graph))
 
 
 def nearest_of_list(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
@@ -215,9 +262,9 @@ def search(queries: DataFrame, index: VectorIndex, k: int = 10) -> DataFrame:
     """
     if index.graph is None:
         return queries.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    graph = index.graph
+    graph, width, far = index.graph, index.probes, index.far
     probes = queries.select("vec_id", "vector").where(F.size("vector") == graph.centroids.shape[1]) \
-        .mapInArrow(lambda b: _post(b, graph, PROBES, FAR, LEAST_PROBES), POSTINGS)
+        .mapInArrow(lambda b: _post(b, graph, width, far, LEAST_PROBES), POSTINGS)
     parts = index.postings.groupBy("list").agg(F.ceil(F.count("*") / TASK_ROWS).cast("int").alias("parts"))
     stored = index.postings.join(F.broadcast(parts), "list").withColumn(
         "part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")).drop("parts")

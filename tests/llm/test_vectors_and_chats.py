@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from prognos.llm import chat, neighbours
 
@@ -35,6 +36,25 @@ def test_neighbours_against_all_distances(spark, monkeypatch):
     assert [i for _, i in found[100]] == [7, *range(101, 110)]
 
 
+def test_neighbours_among_thousands_of_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "ROWS_PER_LIST", 10)
+    vectors = np.random.default_rng(8).standard_normal((20_000, 64)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+    usable = neighbours.usable_vectors(table)
+    index = neighbours.build_index(usable)
+    assert len(index.graph.centroids) > 10 * neighbours.PROBES
+    found: dict = {}
+    for r in neighbours.search(usable.where("vec_id % 200 = 0"), index, 10).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for query in range(0, len(vectors), 200):
+        distance = -(vectors @ vectors[query])
+        distance[query] = np.inf
+        hits += len(found[query] & set(np.argsort(distance)[:10].tolist()))
+    assert hits >= 0.9 * 10 * len(found), hits / (10 * len(found))
+
+
 def test_neighbours_of_tiny_and_empty_tables(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 1.0])],
                                   "vec_id long, embedding array<float>")
