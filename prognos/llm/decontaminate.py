@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,8 @@ PLAIN = LOWER.copy()
 PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 0x20
 
 # Least cosine of a candidate, and the least part of its words that the item has.
-NEAR = 0.65
-COMMON = 0.6
+NEAR = 0.5
+COMMON = 0.4
 
 # Shares of an item's words that must occur in order: alone, or with the answer.
 ALONE = 0.8
@@ -72,6 +73,18 @@ class Item:
     item_id: int
     words: np.ndarray
 
+    @cached_property
+    def places(self) -> dict[int, int]:
+        return places_of(self.words)
+
+    @cached_property
+    def answer(self) -> dict[int, int]:
+        return places_of(self.words[-self.answer_length:])
+
+    @property
+    def answer_length(self) -> int:
+        return max(len(self.words) // ANSWER_PART, 1)
+
 
 def _words(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every word without the punctuation around it, in lower case."""
@@ -190,40 +203,53 @@ def _item_passages(items: list[Item], space: LatentSpace) -> tuple[np.ndarray, n
     return _unit(np.array(rows)).astype(np.float32), np.array(whose)
 
 
-def common_in_order(item: np.ndarray, text: np.ndarray, least: float = 0) -> int:
-    """Length of the longest common subsequence, one bit per word of the item;
-    0 if the text has fewer than ``least`` of the item's words at all."""
+def places_of(words: np.ndarray) -> dict[int, int]:
+    """The places of every word, one bit each."""
     places: dict[int, int] = {}
-    for i, word in enumerate(item.tolist()):
+    for i, word in enumerate(words.tolist()):
         places[word] = places.get(word, 0) | 1 << i
-    matches = [places[word] for word in text.tolist() if word in places]
-    if len(matches) < least:
-        return 0
-    full = (1 << len(item)) - 1
+    return places
+
+
+def common_in_order(item: np.ndarray, text: np.ndarray) -> int:
+    """Length of the longest common subsequence."""
+    places = places_of(item)
+    return _in_order([places[word] for word in text.tolist() if word in places], len(item))
+
+
+def _in_order(matches: list[int], length: int) -> int:
+    """The same from the places in the item of each word of the text."""
+    full = (1 << length) - 1
     open_bits = full
     for places_of_word in matches:
         match = open_bits & places_of_word
         open_bits = (open_bits + match | open_bits - match) & full
-    return len(item) - open_bits.bit_count()
+    return length - open_bits.bit_count()
 
 
-def _leak(item: np.ndarray, text: np.ndarray) -> float:
+def _leak(item: Item, text: list[int]) -> float:
     """The share of the item's words that the text has in order, or 0 if that
     makes no leak."""
-    share = common_in_order(item, text, WITH_ANSWER * len(item)) / len(item)
+    length, places = len(item.words), item.places
+    matches = [places[word] for word in text if word in places]
+    if len(matches) < WITH_ANSWER * length:
+        return 0.0
+    share = _in_order(matches, length) / length
     if share >= ALONE:
         return share
-    answer = item[-max(len(item) // ANSWER_PART, 1):]
-    return share if share >= WITH_ANSWER and common_in_order(answer, text) >= WITH_ANSWER * len(answer) else 0.0
+    if share < WITH_ANSWER:
+        return 0.0
+    answer = [item.answer[word] for word in text if word in item.answer]
+    return share if _in_order(answer, item.answer_length) >= WITH_ANSWER * item.answer_length else 0.0
 
 
 def _search(batches: Iterator[pa.RecordBatch], space: LatentSpace, items: list[Item]
             ) -> Iterator[pa.RecordBatch]:
     directions, whose = _item_passages(items, space)
     table = space.table
-    holds = np.zeros((len(items), FEATURES + 1), dtype=bool)
+    holds = np.zeros((FEATURES + 1, len(items)), dtype=np.uint8)
     for i, item in enumerate(items):
-        holds[i, _feature(item.words)] = True
+        holds[_feature(item.words), i] = 1
     lengths = np.array([min(len(item.words), PASSAGE) for item in items])
     for batch in batches:
         found: dict[tuple[int, int], tuple[float, float]] = {}
@@ -246,16 +272,19 @@ def _search(batches: Iterator[pa.RecordBatch], space: LatentSpace, items: list[I
                 cosine = _unit(sum(sums[p] for p in near_parts)) @ directions.T
                 at, near = np.nonzero(cosine >= NEAR)
                 item_of = whose[near]
-                common = sum(holds[item_of[:, None], steps[p[at]]].sum(axis=1) for p in near_parts)
-                likely = common >= COMMON * lengths[item_of]
+                used = np.append(np.arange(a, min(a + 8192 + len(parts), len(text))), len(text))
+                held = _sum_words(holds, steps[used])
+                common = sum(held[np.where(p < len(text), p - a, len(used) - 1)] for p in near_parts)
+                likely = common[at, item_of] >= COMMON * lengths[item_of]
                 for i, j in zip(at[likely].tolist(), near[likely].tolist()):
-                    row, item = row_of[i], items[whose[j]].words
+                    row, item = row_of[i], items[whose[j]]
                     key = (block.first + int(row), int(whose[j]))
                     if found.get(key, (0, 0))[1] >= ALONE:
                         continue
-                    around = words[max(first[i] - len(item), bounds[row]):min(
-                        first[i] + PASSAGE + len(item), bounds[row + 1])]
-                    share = _leak(item, around)
+                    reach = len(item.words)
+                    around = words[max(first[i] - reach, bounds[row]):min(
+                        first[i] + PASSAGE + reach, bounds[row + 1])]
+                    share = _leak(item, around.tolist())
                     if share > found.get(key, (0, 0))[1]:
                         found[key] = float(cosine[i, j]), share
         ids = batch.column("doc_id").to_pylist()
