@@ -5,7 +5,8 @@ A byte-pair vocabulary packs language into few tokens, while a random string
 breaks into pieces of one or two characters. A long string of letters and
 digits with few characters per token is therefore a likely secret. Digests of
 the usual lengths and UUIDs look the same and are known not to be secrets, so
-the random-string test leaves them out.
+the random-string test leaves them out. Words joined to a secret, as in the path
+of a link, would hide it, so the parts of a long string are tested as well.
 """
 
 from __future__ import annotations
@@ -39,10 +40,14 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
+# What may stand by itself in a long string: all of it, or a part between joints.
+PARTS = [LONG, *(re.compile(f"[A-Za-z0-9+{own}]{{20,}}") for own in ("_-", "/", ""))]
+
 # MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 in hexadecimal; UUIDs.
 KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}"
                    r"|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
                    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})")
+KNOWN_PART = re.compile(f"(?<![A-Za-z0-9]){KNOWN.pattern}(?![A-Za-z0-9])")
 
 # A quick test of whole texts; a text without a match holds no secret.
 POSSIBLE = (r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=]|AKIA[A-Z0-9]{16}"""
@@ -63,13 +68,26 @@ def token_counter(path: str):
 
 def is_random(string: str, counter) -> bool:
     """Whether a long string has few characters per token and is neither a
-    known digest or identifier nor made of letters or digits alone."""
-    if string.isalpha() or not any(c.isalpha() for c in string) \
-            or not any(c.isdigit() for c in string) or KNOWN.fullmatch(string):
+    known digest or identifier nor made of digits alone. Joined words without a
+    digit have short tokens too and do not count."""
+    if not any(c.isalpha() for c in string) or KNOWN.fullmatch(string) \
+            or not (string.isalpha() or any(c.isdigit() for c in string)):
         return False
     return len(string) <= CHARS_PER_TOKEN * len(counter.encode_ordinary(string))
 
 
+def random_parts(string: str, taken: list[tuple[int, int]], counter) -> list[tuple[int, int]]:
+    """Start and end of the random strings in a long one: all of it, or else
+    its parts, without those that overlap ``taken`` or a known identifier."""
+    found: list[tuple[int, int]] = []
+    known = [m.span() for m in KNOWN_PART.finditer(string)]
+    for start, end in dict.fromkeys(m.span() for part in PARTS for m in part.finditer(string)):
+        others = taken + found + (known if end - start < len(string) else [])
+        if all(end <= a or b <= start for a, b in others) and is_random(string[start:end], counter):
+            found.append((start, end))
+    return found
+
+
 def spans_of(text: str, counter) -> list[tuple[str, int, int, int]]:
     """Kind, start, end and start of the secret value of every find, by start
     and then kind. Random strings that overlap another find add nothing."""
@@ -78,13 +96,15 @@ def spans_of(text: str, counter) -> list[tuple[str, int, int, int]]:
     found += [("access", m.start(), m.end(), m.start()) for m in ACCESS.finditer(text)]
     found += [("hex", m.start(), m.end(), m.start()) for m in HEX.finditer(text)]
     found.sort(key=lambda x: x[1])
-    extra, at, reach = [], 0, 0
+    extra, at, near = [], 0, []
     for m in LONG.finditer(text):
         while at < len(found) and found[at][1] < m.end():
-            reach = max(reach, found[at][2])
+            near.append(found[at][1:3])
             at += 1
-        if reach <= m.start() and is_random(m[0], counter):
-            extra.append(("random", m.start(), m.end(), m.start()))
+        near = [span for span in near if span[1] > m.start()]
+        taken = [(a - m.start(), b - m.start()) for a, b in near]
+        extra += [("random", m.start() + a, m.start() + b, m.start() + a)
+                  for a, b in random_parts(m[0], taken, counter)]
     return sorted(found + extra, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
