@@ -13,6 +13,7 @@ from prognos.llm import (
     jaccard,
     language,
     neighbours,
+    quality,
     secret_scan,
     toxicity,
     word_repeats,
@@ -84,3 +85,15 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = docs.select("doc_id", "text").join(table(spark, data_dir, "labels"), "doc_id")
     chain = toxicity.fit_chain(labelled, ["quality", "toxic"])
     return toxicity.predict_categories(docs, chain).where("p_toxic > 0.5")
+
+
+def score_corpus_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with a model learnt from the labelled
+    documents that are not held out. Documents from 0.7 on are kept as good."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    labelled = docs.where(~held_out).select("doc_id", "text").join(
+        table(spark, data_dir, "labels").select("doc_id", "quality"), "doc_id")
+    scored = quality.score_quality(docs, quality.fit_quality(docs, labelled))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))

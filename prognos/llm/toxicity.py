@@ -5,6 +5,9 @@ the probability of each is a feature of all later ones. A model's output on
 its own training rows is too sure of itself; a later model that learnt from it
 would trust it too much. The probabilities used for training therefore come
 from models that did not see the row.
+
+A text counts as its words and their beginnings. Insults form compounds and
+endings that may each occur once only, but begin alike.
 """
 
 from __future__ import annotations
@@ -13,10 +16,10 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler, VectorSlicer
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import ChiSquareTest
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Labelled rows that the models learn from, at most about.
@@ -24,7 +27,11 @@ TRAINING_ROWS = 20_000
 FOLDS = 2
 FEATURES = 1 << 16
 
-# Words per category that tell its values apart best; the rest only adds noise.
+# A longer word also counts by its first letters, so many of them.
+BEGINNINGS = (5, 6, 7)
+
+# Words and beginnings per category that tell its values apart best; the rest
+# only adds noise.
 TELLING = 100
 
 # The sample is small, so few tasks keep the many short training steps cheap.
@@ -33,18 +40,24 @@ TRAINING_TASKS = 3
 
 @dataclass
 class CategoryChain:
-    """What turns a text into words, and the model of each category in order.
-    A category of one value has that value in place of a model."""
+    """The model of each category in order. A category of one value has that
+    value in place of a model."""
 
-    words: PipelineModel
     models: dict[str, PipelineModel | float] = field(default_factory=dict)
 
 
-def _words() -> PipelineModel:
-    """Which words a text holds. No stage is fitted."""
-    return PipelineModel([
-        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\P{L}+"),
-        HashingTF(inputCol="tokens", outputCol="words", numFeatures=FEATURES, binary=True)])
+def with_words(rows: DataFrame) -> DataFrame:
+    """Add how often each word and each beginning stands in ``text``, as a
+    hashed vector ``words``."""
+    tokens = F.split(F.lower("text"), r"\P{L}+")
+
+    def begun(letters: int) -> Column:
+        longer = F.filter("tokens", lambda word: F.length(word) > letters)
+        return F.transform(longer, lambda word: F.concat(F.left(word, F.lit(letters)), F.lit("-")))
+
+    parts = rows.withColumn("tokens", F.array_remove(tokens, "")).withColumn("parts", F.concat("tokens", *map(begun, BEGINNINGS)))
+    return HashingTF(inputCol="parts", outputCol="words", numFeatures=FEATURES).transform(parts) \
+        .drop("tokens", "parts")
 
 
 def _probability(category: str) -> str:
@@ -71,7 +84,7 @@ def _fit(rows: DataFrame, category: str, earlier: list[str]) -> PipelineModel |
         .orderBy(F.desc("statistic"), "featureIndex").limit(TELLING).collect()
     words = VectorSlicer(inputCol="words", outputCol="telling", indices=sorted(r.featureIndex for r in telling))
     inputs = VectorAssembler(inputCols=["telling", *map(_probability, earlier)], outputCol="features")
-    learner = LogisticRegression(labelCol=label, maxIter=40, regParam=0.0005, standardization=False)
+    learner = LogisticRegression(labelCol=label, maxIter=40, regParam=0.0001, standardization=False)
     return Pipeline(stages=[words, inputs, learner]).fit(labelled)
 
 
@@ -84,11 +97,11 @@ def fit_chain(labelled: DataFrame, categories: list[str], training_rows: int = T
     with one value only is always predicted as that value, and as 0 if it has
     no labels.
     """
-    chain = CategoryChain(_words())
+    chain = CategoryChain()
     labelled = labelled.where(F.col("text").isNotNull()).select("doc_id", "text", *categories)
     share = training_rows / max(labelled.count(), training_rows)
     drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = chain.words.transform(drawn).select(
+    rows = with_words(drawn).select(
         "words", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)).alias("fold"), *categories) \
         .repartition(TRAINING_TASKS).persist()
     kept = [rows]
@@ -117,7 +130,7 @@ def predict_categories(docs: DataFrame, chain: CategoryChain) -> DataFrame:
     row per input row, from the whole text. A null text counts as empty. Other
     columns are ignored."""
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = chain.words.transform(rows).select("doc_id", "words")
+    rows = with_words(rows).select("doc_id", "words")
     for category, model in chain.models.items():
         rows = _apply(rows, model).withColumnRenamed("p", _probability(category))
     return rows.drop("words")
