@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prognos.functions import labels as L
-from prognos.models import mlp, mllib, presets
+from prognos.models import logistic, mllib, mlp, presets, trees
 from prognos.operators import features as FE
 from prognos.operators import metrics as M
 from prognos.operators import profile as P
@@ -33,9 +33,6 @@ from prognos.sources import tables
 
 log = logging.getLogger(__name__)
 
-# Concurrent MLlib fits when one configuration is fitted per fold.
-FIT_THREADS = 16
-
 # Distinct configurations cross-validated at the same time.
 GROUP_THREADS = 4
 
@@ -179,8 +176,7 @@ def _fold_weights(df: DataFrame, fit_filter) -> DataFrame:
 def _cv_fit_scores(feats: DataFrame, width: int, row: Row, fit_filter, score_filter,
                    tasks: list[int]) -> DataFrame:
     """Fit ``row`` once per task on ``fit_filter`` rows; score ``score_filter``
-    rows of the same task. Networks of all tasks train in one stage; MLlib
-    fits run from a small thread pool."""
+    rows of the same task. The models of all tasks are fitted together."""
     scoring = feats.where(score_filter)
     if row.family == "mlp":
         cfg = presets.network_config(row)
@@ -199,27 +195,14 @@ def _cv_fit_scores(feats: DataFrame, width: int, row: Row, fit_filter, score_fil
                             monitor_col="monitor")
         return scoring.withColumn("score", mlp.score_by_task(trained.params, "features", "task"))
 
-    weighted = _fold_weights(feats, fit_filter) if row.balanced_weights else \
-        feats.withColumn("weight", F.lit(1.0))
-    weighted = pin(weighted)
-
-    def fit_one(task: int) -> DataFrame:
-        part = weighted.where(F.col("task") == task)
-        if row.family == "logistic":
-            model = mllib.fit_logistic(part.where(fit_filter), C=row.l2 or 1.0,
-                                       max_iter=row.max_epochs or 1000)
-        else:
-            model = mllib.fit_boosted_trees(part.where(fit_filter), n_trees=row.n_trees or 200,
-                                            max_depth=row.max_depth or 3,
-                                            learning_rate=row.learning_rate or 0.05)
-        return pin(mllib.score(model, part.where(score_filter)))
-
-    with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
-        parts = list(pool.map(fit_one, tasks))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if row.family == "logistic":
+        train = feats.where(fit_filter)
+        train = _fold_weights(train, F.lit(True)) if row.balanced_weights else \
+            train.withColumn("weight", F.lit(1.0))
+        fits = logistic.fit_all(train, tasks, width, C=row.l2 or 1.0)
+        return scoring.withColumn("score", logistic.score_column(fits, task="task"))
+    return trees.fit_and_score_all(feats.where(fit_filter), scoring, n_trees=row.n_trees or 200,
+                                   max_depth=row.max_depth or 3, learning_rate=row.learning_rate or 0.05)
 
 
 def _nested_thresholds(rows: DataFrame, row: Row, tasks: list[int], k: int) -> DataFrame:
