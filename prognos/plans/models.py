@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prognos.functions import labels as L
-from prognos.models import mlp, mllib, presets
+from prognos.models import logistic, mlp, presets, trees
 from prognos.models.mlp import NetworkConfig
 from prognos.operators import features as FE
 from prognos.operators import splits as SP
@@ -59,35 +59,44 @@ def with_balanced_weights(df: DataFrame, fit_filter, label_col: str = "label",
     return df.join(F.broadcast(w), F.col(label_col) == F.col("_wl"), "left").drop("_wl")
 
 
+def fit_balanced_logistic(feats: DataFrame, width: int, fit_filter=None, C: float = 1.0) -> dict:
+    """Class-balanced logistic regression fitted on the ``fit_filter`` rows
+    (default: all). Returns the one fit as {0: intercept and coefficients}."""
+    train = with_balanced_weights(feats, F.lit(True) if fit_filter is None else fit_filter)
+    train = train if fit_filter is None else train.where(fit_filter)
+    return logistic.fit_all(train.withColumn("task", F.lit(0)), [0], width, C)
+
+
 def logistic_regression(spark: SparkSession, data_dir: str, C: float = 1.0) -> DataFrame:
     """Class-balanced, L2-penalised logistic regression fitted on all
     distinct cases (features and weights fitted on the same rows); the fitted
     probability of class 1 for every case."""
     cases = distinct_cases(tables.cohort_cases(spark, data_dir)).withColumn("split", F.lit("all"))
-    feats, _ = prepared_features(cases, fit_filter=F.lit(True))
-    weighted = with_balanced_weights(feats, F.lit(True))
-    model = mllib.fit_logistic(weighted, C=C)
-    return mllib.score(model, weighted).select("case_id", "score")
+    feats, width = prepared_features(cases, fit_filter=F.lit(True))
+    return feats.select("case_id", logistic.score_column(fit_balanced_logistic(feats, width, C=C)).alias("score"))
 
 
 def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit preprocessing and balanced logistic regression on the training
     split, then apply both to every case: the probability of class 1."""
-    split = split_cases(spark, data_dir)
-    feats, _ = prepared_features(split)
-    weighted = with_balanced_weights(feats, F.col("split") == "train")
-    model = mllib.fit_logistic(weighted.where(F.col("split") == "train"))
-    return mllib.score(model, feats).select("case_id", "split", "score")
+    feats, width = prepared_features(split_cases(spark, data_dir))
+    fits = fit_balanced_logistic(feats, width, F.col("split") == "train")
+    return feats.select("case_id", "split", logistic.score_column(fits).alias("score"))
+
+
+def boosted_tree_scores(feats: DataFrame, n_trees: int = 200, max_depth: int = 3,
+                        learning_rate: float = 0.05) -> DataFrame:
+    """``feats`` with the ``score`` of boosted trees fitted on the training split."""
+    rows = feats.withColumn("task", F.lit(0))
+    return trees.fit_and_score_all(rows.where(F.col("split") == "train"), rows, n_trees, max_depth,
+                                   learning_rate).drop("task")
 
 
 def gradient_boosted_trees(spark: SparkSession, data_dir: str, n_trees: int = 200,
                            max_depth: int = 3, learning_rate: float = 0.05) -> DataFrame:
     """Boosted trees (log-loss, unweighted) fitted on the training split."""
-    split = split_cases(spark, data_dir)
-    feats, _ = prepared_features(split)
-    model = mllib.fit_boosted_trees(feats.where(F.col("split") == "train"), n_trees=n_trees,
-                                    max_depth=max_depth, learning_rate=learning_rate)
-    return mllib.score(model, feats).select("case_id", "split", "score")
+    feats, _ = prepared_features(split_cases(spark, data_dir))
+    return boosted_tree_scores(feats, n_trees, max_depth, learning_rate).select("case_id", "split", "score")
 
 
 def _monitor_rows(feats: DataFrame, cfg: NetworkConfig) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prognos.functions import labels as L
-from prognos.models import logistic, mllib, mlp, presets, trees
+from prognos.models import logistic, mlp, presets, trees
 from prognos.operators import features as FE
 from prognos.operators import metrics as M
 from prognos.operators import profile as P
@@ -73,14 +73,12 @@ def _holdout_fit_scores(feats: DataFrame, width: int, row: Row) -> DataFrame:
     if row.family == "logistic":
         weighted = model_jobs.with_balanced_weights(feats, train_filter) if row.balanced_weights \
             else feats.withColumn("weight", F.lit(1.0))
-        model = mllib.fit_logistic(weighted.where(train_filter), C=row.l2 or 1.0,
-                                   max_iter=row.max_epochs or 1000)
-        return mllib.score(model, feats)
+        fits = logistic.fit_all(weighted.where(train_filter).withColumn("task", F.lit(0)), [0], width,
+                                C=row.l2 or 1.0)
+        return feats.withColumn("score", logistic.score_column(fits))
     if row.family == "boosted_trees":
-        model = mllib.fit_boosted_trees(feats.where(train_filter), n_trees=row.n_trees or 200,
-                                        max_depth=row.max_depth or 3,
-                                        learning_rate=row.learning_rate or 0.05)
-        return mllib.score(model, feats)
+        return model_jobs.boosted_tree_scores(feats, row.n_trees or 200, row.max_depth or 3,
+                                              row.learning_rate or 0.05)
     cfg = presets.network_config(row)
     trained = model_jobs.fit_network(feats, width, cfg, weighted=bool(row.balanced_weights))
     return feats.withColumn("score", mlp.score_column(trained.params[0], "features"))

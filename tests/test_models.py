@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from prognos.models import mlp, mllib
+from prognos.models import logistic, mlp, trees
 from prognos.models.baseline import pattern_rate_scores
 from prognos.models.mlp import NetworkConfig
 from prognos.operators import metrics as M
@@ -35,11 +35,53 @@ def test_logistic_matches_newton_solution(spark):
     w = np.where(y == 1, 400 / (2 * y.sum()), 400 / (2 * (400 - y.sum())))
     rows = [(i, x[i].tolist(), int(y[i]), float(w[i])) for i in range(400)]
     df = spark.createDataFrame(rows, "case_id int, features array<double>, label int, weight double")
-    model = mllib.fit_logistic(df)
-    beta = _newton_logistic(x, y, w)
-    got = np.array([r.score for r in mllib.score(model, df).orderBy("case_id").collect()])
-    want = 1 / (1 + np.exp(-(beta[0] + x @ beta[1:])))
-    assert np.max(np.abs(got - want)) < 1e-5
+    # Three fits at once: all rows, the first 150 of them, and none.
+    both = df.withColumn("task", F.lit(0)).unionByName(df.where("case_id < 150").withColumn("task", F.lit(1)))
+    fits = logistic.fit_all(both.repartition(5), [0, 1, 2], 3)
+    assert not fits[2].any()
+    for task, n in ((0, 400), (1, 150)):
+        beta = _newton_logistic(x[:n], y[:n], w[:n])
+        assert np.max(np.abs(fits[task] - beta)) < 1e-6
+        rows = df.select("case_id", "features", F.lit(task).alias("t"))
+        scored = rows.withColumn("score", logistic.score_column(fits, task="t")).orderBy("case_id").collect()
+        want = 1 / (1 + np.exp(-(beta[0] + x @ beta[1:])))
+        assert np.max(np.abs(np.array([r.score for r in scored]) - want)) < 1e-6
+
+
+def test_boosted_trees_learn_xor_per_task(spark):
+    """Task 0 learns XOR, task 1 the opposite, task 2 has no training rows."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(1200):
+        x = rng.integers(0, 2, 2)
+        noise = float(rng.normal())
+        rows += [(i, task, [noise, float(x[0]), float(x[1])], int((x[0] != x[1]) == (task == 0))) for task in (0, 1)]
+    df = spark.createDataFrame(rows, "case_id int, task int, features array<double>, label int").repartition(4)
+    asked = df.where("case_id >= 800").unionByName(df.where("case_id = 0").withColumn("task", F.lit(2)))
+    found = trees.fit_and_score_all(df.where("case_id < 800"), asked, n_trees=60, learning_rate=0.2).collect()
+    assert len(found) == 2 * 400 + 2
+    assert all(r.score == 0.5 if r.task == 2 else (r.score > 0.5) == bool(r.label) for r in found)
+
+
+def test_first_tree_against_every_split():
+    """One tree of depth 1 makes the split with the smallest squared error."""
+    rng = np.random.default_rng(6)
+    x = np.unique(rng.integers(0, 5, (40, 3)), axis=0).astype(float)
+    n = rng.integers(1, 9, len(x)).astype(float)
+    positives = np.floor(n * rng.random(len(x)))
+    rate = positives.sum() / n.sum()
+    best = None
+    for feature in range(3):
+        for limit in np.unique(x[:, feature])[:-1]:
+            right = x[:, feature] > limit
+            sides = [positives[s].sum() / n[s].sum() for s in (right, ~right)]
+            error = sum((positives[s] * (1 - m) ** 2 + (n[s] - positives[s]) * m ** 2).sum()
+                        for s, m in zip((right, ~right), sides))
+            if best is None or error < best[0] - 1e-12:
+                step = [(m - rate) / (rate * (1 - rate)) for m in sides]
+                best = error, np.where(right, *step)
+    want = 1 / (1 + np.exp(-(np.log(rate / (1 - rate)) + 0.1 * best[1])))
+    assert np.allclose(trees.boost(x, n, positives, 1, 1, 0.1), want)
 
 
 @pytest.mark.parametrize("style", ["per_batch", "hidden_kernels"])
@@ -79,8 +121,9 @@ def test_network_learns_xor_and_logistic_does_not(spark):
     scored = df.withColumn("score", mlp.score_column(trained.params[0], "features"))
     acc = scored.select(F.avg(((F.col("score") >= 0.5).cast("int") == F.col("label")).cast("double"))).first()[0]
     assert acc > 0.99
-    lr = mllib.fit_logistic(df.withColumn("weight", F.lit(1.0)))
-    auc = M.roc_auc(M.score_counts(mllib.score(lr, df).withColumn("g", F.lit(0)), ["g"]), ["g"]).first().auc
+    fits = logistic.fit_all(df.withColumn("weight", F.lit(1.0)).withColumn("task", F.lit(0)), [0], 4)
+    scored = df.withColumn("score", logistic.score_column(fits)).withColumn("g", F.lit(0))
+    auc = M.roc_auc(M.score_counts(scored, ["g"]), ["g"]).first().auc
     assert abs(auc - 0.5) < 0.1
 
 
