@@ -192,7 +192,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows, with all their columns, whose text has a known language."""
+    """The rows, with all their columns, whose text has a known language. If the
+    model knows none, any text with a letter stays."""
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for found in _predict(iter([batch]), model):
