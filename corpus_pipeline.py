@@ -16,14 +16,16 @@ from prognos.session import new_run_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any language: no text, or no letters in it."""
+    """Drop documents without any language: no text, or no letters in it. If no
+    document says its language, nothing else is dropped either."""
     return language.keep_identified(docs, language.fit_languages(docs))
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents with nearly the same text keep the one with the smallest id."""
+    """Of documents with nearly the same text keep the one with the smallest id.
+    Documents without an id cannot be compared, so all of them stay."""
     kept = jaccard.jaccard_components(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
