@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prognos.operators import bootstrap
 from prognos.operators import metrics as M
 from prognos.operators import summary as S
 from prognos.sources import tables
@@ -221,6 +222,15 @@ def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "model", "metric", "n", "mean", "std", "ci_low", "ci_high")
 
 
+def bootstrap_intervals(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Mean of each model's cross-validated metrics with the limits between
+    which 95 % of its bootstrap values lie. Cases are resampled, with all their
+    rows, because the folds of a cross-validation share them."""
+    scores = _scores(spark, data_dir, F.col("split") == "cv").where("score is not null")
+    limits = bootstrap.bootstrap_limits(scores, seed)
+    return cv_summary(spark, data_dir).select("model", "metric", "mean").join(limits, ["model", "metric"])
+
+
 def cv_interval_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall, F1 and AUC means with interval arm lengths per model."""
     return S.cv_interval_table(cv_summary(spark, data_dir))
