@@ -94,11 +94,13 @@ def bootstrap_limits(scores: DataFrame, seed: int = 42) -> DataFrame:
     names = [f"w{i}" for i in range(BLOCK)]
     cell = "model string, repeat int, fold int, label int, bin int, block int, "
     weighed = rows.mapInArrow(_weigh, cell + ", ".join(f"{w} long" for w in names)) \
-        .groupBy(*fold, "block", "label", "bin").agg(*(F.sum(w).alias(w) for w in names))
+        .groupBy(*fold, "block", "label", "bin").agg(*(F.sum(w).alias(w) for w in names)) \
+        .select(*fold, "block", "label", "bin", F.array(*names).alias("weights"))
 
     def judge(group: pa.Table) -> pa.Table:
         found = fold_metrics_per_resample(group.column("label").to_numpy(), group.column("bin").to_numpy(),
-                                          np.column_stack([group.column(w).to_numpy() for w in names]))
+                                          group.column("weights").combine_chunks().flatten().to_numpy()
+                                          .reshape(len(group), BLOCK))
         resample = group.column("block")[0].as_py() * BLOCK + np.arange(BLOCK)
         return pa.table({"model": [group.column("model")[0].as_py()] * BLOCK * len(found),
                          "metric": np.repeat(list(found), BLOCK), "resample": np.tile(resample, len(found)),
