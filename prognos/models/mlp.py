@@ -1,34 +1,46 @@
 """Training of small feed-forward networks on Spark.
 
 MLlib's perceptron has no ReLU, Adam, L2 penalty, row weights, dropout or
-early stopping, so networks are trained here: ordinary mini-batch Adam in
-numpy, one Spark task per network. Many networks (the folds of
-cross-validation, a weighted and an unweighted variant) train side by side:
-each row carries the ``task`` id of its network.
-
-A network of a few dozen inputs and units gains nothing from more rows than
-``NetworkConfig.training_rows``. Larger tables are sampled down to that many
-rows per network by a hash of the row key, which bounds the memory of a task,
-and the method is the same at every size. Training is seeded by (seed, task,
-epoch) and rows are taken in key order, so a task that Spark runs again after
-losing an executor gives the same network.
+early stopping, so networks are trained here. The rows are dealt once to
+shards, at least ``NetworkConfig.shards`` of them and more when a shard would
+hold over ``SHARD_ROWS`` rows. Training goes in rounds, each one Spark job:
+
+1. Every shard starts from the common weights and takes mini-batch Adam steps
+   over its own rows for a few epochs. Its mini-batches are its part of
+   ``batch_size``, so an epoch has as many steps as it would have in one place.
+2. The weights of the shards after each epoch are averaged by their numbers of
+   rows. The next round judges these averages on the watched rows, applies the
+   stopping rule epoch by epoch, and goes on from the last of them.
+
+All rows are used, by one method at every size. Many networks (the folds of
+cross-validation, a weighted and an unweighted variant) train in the same jobs:
+each row carries the ``task`` id of its network. Randomness comes from (seed,
+task, epoch, shard) and the shards are checkpointed, so a shard that Spark runs
+again after losing an executor takes the same steps.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from prognos.session import pin
+
 # Thresholds of the per-epoch approximate AUC: 200 evenly spaced on [0, 1].
 EPOCH_AUC_THRESHOLDS = 200
+# Most rows of a shard on average; they stay in its memory for a round.
+SHARD_ROWS = 200_000
 _EPS = 1e-7
 
 
@@ -46,6 +58,9 @@ class NetworkConfig:
     keeps the last weights; ``"val_accuracy"`` and ``"val_loss"`` stop after
     ``patience`` epochs without improvement on the validation rows and restore
     the best weights; ``None`` runs all epochs.
+
+    ``shards`` parts of the rows train side by side, and their weights are
+    averaged every ``round_epochs`` epochs.
     """
 
     hidden: tuple[int, ...] = (16,)
@@ -59,7 +74,8 @@ class NetworkConfig:
     patience: int = 10
     tol: float = 1e-4
     seed: int = 42
-    training_rows: int = 50_000
+    shards: int = 8
+    round_epochs: int = 10
 
 
 @dataclass
@@ -125,12 +141,13 @@ def _penalty(params: list[np.ndarray], cfg: NetworkConfig, batch: int) -> tuple[
 
 
 def loss_and_grads(params: list[np.ndarray], x: np.ndarray, y: np.ndarray, w: np.ndarray,
-                   cfg: NetworkConfig, rng: np.random.Generator | None = None
+                   cfg: NetworkConfig, rng: np.random.Generator | None = None, shards: int = 1
                    ) -> tuple[float, list[np.ndarray], np.ndarray]:
     """Batch loss (weighted cross-entropy summed / batch rows, plus L2), its
     gradients, and the batch's predicted probabilities (before the update).
 
     ``rng`` switches dropout on (training); without it the network is exact.
+    With several ``shards`` the rows are one shard's part of a larger batch.
     """
     n = x.shape[0]
     n_layers = len(params) // 2
@@ -150,7 +167,7 @@ def loss_and_grads(params: list[np.ndarray], x: np.ndarray, y: np.ndarray, w: np
     z_out = h @ params[-2] + params[-1]
     p = 1.0 / (1.0 + np.exp(-np.clip(z_out[:, 0], -500, 500)))
     data_loss = float(np.sum(w * _log_loss(p, y)) / n)
-    pen, grads = _penalty(params, cfg, n)
+    pen, grads = _penalty(params, cfg, n * shards)
     delta = ((p - y) * w / n)[:, None]
     for i in range(n_layers - 1, -1, -1):
         grads[2 * i] = grads[2 * i] + acts[i].T @ delta
@@ -163,15 +180,37 @@ def loss_and_grads(params: list[np.ndarray], x: np.ndarray, y: np.ndarray, w: np
     return data_loss + pen, grads, p
 
 
-def _adam_step(params, grads, m, v, t, lr, b1=0.9, b2=0.999, eps=1e-8):
-    t += 1
-    for k in range(len(params)):
-        m[k] = b1 * m[k] + (1 - b1) * grads[k]
-        v[k] = b2 * v[k] + (1 - b2) * grads[k] * grads[k]
-        mh = m[k] / (1 - b1 ** t)
-        vh = v[k] / (1 - b2 ** t)
-        params[k] = params[k] - lr * mh / (np.sqrt(vh) + eps)
-    return t
+def _flat(arrays: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([a.ravel() for a in arrays])
+
+
+def _shaped(flat: np.ndarray, n_in: int, hidden: tuple[int, ...]) -> list[np.ndarray]:
+    """The parameter arrays as views of one flat vector."""
+    sizes, at, out = [n_in, *hidden, 1], 0, []
+    for a, b in zip(sizes[:-1], sizes[1:]):
+        out += [flat[at:at + a * b].reshape(a, b), flat[at + a * b:at + (a + 1) * b]]
+        at += (a + 1) * b
+    return out
+
+
+@dataclass
+class _Optimiser:
+    """Weights and Adam moments of one network, as flat vectors."""
+
+    weights: np.ndarray
+    mean: np.ndarray
+    square: np.ndarray
+    step: float = 0.0
+
+    def copy(self) -> _Optimiser:
+        return _Optimiser(self.weights.copy(), self.mean.copy(), self.square.copy(), self.step)
+
+    def update(self, grads: np.ndarray, rate: float) -> None:
+        self.step += 1
+        self.mean += 0.1 * (grads - self.mean)
+        self.square += 0.001 * (grads * grads - self.square)
+        size = np.sqrt(self.square / (1 - 0.999 ** self.step)) + 1e-8
+        self.weights -= rate / (1 - 0.9 ** self.step) * self.mean / size
 
 
 # ------------------------------------------------------------ serialisation
@@ -186,12 +225,8 @@ def params_from_json(text: str) -> list[np.ndarray]:
 
 # ------------------------------------------------------------- the trainer
 
-_RESULT_SCHEMA = T.StructType([
-    T.StructField("task", T.IntegerType()),
-    T.StructField("params", T.StringType()),
-    T.StructField("history", T.StringType()),
-    T.StructField("epochs_run", T.IntegerType()),
-])
+_STATS = 4 + 2 * EPOCH_AUC_THRESHOLDS
+_ROUND_COLUMNS = ["task", "rows", "marks", "path", "moments"]
 
 
 def _epoch_stats(p: np.ndarray, y: np.ndarray, w: np.ndarray) -> np.ndarray:
@@ -218,34 +253,60 @@ def _epoch_metrics(stats: np.ndarray) -> dict:
             "auc_200": auc}
 
 
-def _epoch(state: dict, x: np.ndarray, y: np.ndarray, w: np.ndarray, cfg: NetworkConfig,
-           rng: np.random.Generator) -> tuple[float | None, np.ndarray]:
-    """One epoch of mini-batch Adam: mean loss per row, and metric sums."""
-    stats, loss_sum = np.zeros(4 + 2 * EPOCH_AUC_THRESHOLDS), 0.0
-    order = rng.permutation(len(y))
-    for start in range(0, len(y), cfg.batch_size):
-        idx = order[start:start + cfg.batch_size]
-        loss, grads, p = loss_and_grads(state["params"], x[idx], y[idx], w[idx], cfg,
-                                        rng if cfg.dropout else None)
-        state["step"] = _adam_step(state["params"], grads, state["m"], state["v"], state["step"],
-                                   cfg.learning_rate)
+def _train_rows(net: _Optimiser, x: np.ndarray, y: np.ndarray, w: np.ndarray, cfg: NetworkConfig,
+                shards: int, rng: np.random.Generator) -> np.ndarray:
+    """One epoch over a shard's rows: their summed loss, and metric sums."""
+    params, loss_sum, seen = _shaped(net.weights, x.shape[1], cfg.hidden), 0.0, np.empty(len(y))
+    order, size = rng.permutation(len(y)), max(1, cfg.batch_size // shards)
+    for start in range(0, len(y), size):
+        idx = order[start:start + size]
+        loss, grads, seen[idx] = loss_and_grads(params, x[idx], y[idx], w[idx], cfg,
+                                                rng if cfg.dropout else None, shards)
+        net.update(_flat(grads), cfg.learning_rate)
         loss_sum += loss * len(idx)
-        stats += _epoch_stats(p, y[idx], w[idx])
-    return (loss_sum / len(y) if len(y) else None), stats
-
-
-def _validate(params: list[np.ndarray], x: np.ndarray, y: np.ndarray, w: np.ndarray
-              ) -> tuple[float | None, float | None]:
-    """Weighted mean loss and accuracy; none without rows."""
-    if not len(y) or not w.sum():
-        return None, None
-    p = forward(params, x)
-    return (float(np.sum(w * _log_loss(p, y)) / w.sum()),
-            float(np.sum(w * ((p >= 0.5) == (y == 1))) / w.sum()))
-
-
-def _should_stop(state: dict, cfg: NetworkConfig, loss, val_loss, val_accuracy) -> bool:
-    """Apply the stopping rule after an epoch and keep the best weights."""
+    return np.concatenate([[loss_sum], _epoch_stats(seen, y, w)])
+
+
+def _judge(weights: np.ndarray, x: np.ndarray, y: np.ndarray, w: np.ndarray, cfg: NetworkConfig) -> np.ndarray:
+    """Weight of the rows, their summed loss, and the weight of those judged right."""
+    p = forward(_shaped(weights, x.shape[1], cfg.hidden), x)
+    return np.array([w.sum(), np.sum(w * _log_loss(p, y)), np.sum(w * ((p >= 0.5) == (y == 1)))])
+
+
+def _shard_round(batches: Iterator[pa.RecordBatch], nets: dict[int, _Optimiser], judged: dict[int, np.ndarray],
+                 cfg: NetworkConfig, shards: int, n_features: int, epochs: range) -> Iterator[pa.RecordBatch]:
+    """One round of one shard. Per network: its training rows, how the weights
+    in ``judged`` do on the watched rows, and for every epoch the sums of
+    :func:`_train_rows` and the new weights. Weights and moments come
+    multiplied by the number of rows, so that sums over shards give averages."""
+    batches = list(batches)
+    if not batches:
+        return
+    table, shard, out = pa.Table.from_batches(batches), TaskContext.get().partitionId(), []
+    tasks, labels, weights, watched = (table.column(c).to_numpy() for c in ("task", "label", "weight", "monitor"))
+    features = table.column("features").combine_chunks().flatten().to_numpy().reshape(-1, n_features)
+    for task in np.unique(tasks).tolist():
+        if task not in nets:
+            continue
+        held, own = (tasks == task) & watched, (tasks == task) & ~watched
+        x, y, w = features[held], labels[held], weights[held]
+        marks = [_judge(v, x, y, w, cfg) for v in judged.get(task, [])]
+        x, y, w = features[own], labels[own], weights[own]
+        net, path = nets[task].copy(), []
+        for epoch in epochs if len(y) else ():
+            sums = _train_rows(net, x, y, w, cfg, shards, np.random.default_rng([cfg.seed, task, epoch, shard]))
+            path.append(np.concatenate([sums, len(y) * net.weights]))
+        if not path:
+            path = [np.zeros(1 + _STATS + len(net.weights))] * len(epochs)
+        moments = len(y) * np.concatenate([net.mean, net.square, [net.step]])
+        out.append((task, float(len(y)), *(np.array(v, dtype=float).tobytes() for v in (marks, path, moments))))
+    if out:
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (
+            pa.int32(), pa.float64(), pa.binary(), pa.binary(), pa.binary()))], names=_ROUND_COLUMNS)
+
+
+def _should_stop(state: dict, cfg: NetworkConfig, weights: np.ndarray, loss, val_loss, val_accuracy) -> bool:
+    """Apply the stopping rule to the weights after an epoch; keep the best."""
     value = {"loss": loss, "val_loss": val_loss,
              "val_accuracy": None if val_accuracy is None else -val_accuracy}.get(cfg.monitor)
     if value is None:
@@ -256,33 +317,10 @@ def _should_stop(state: dict, cfg: NetworkConfig, loss, val_loss, val_accuracy)
     if best is None or value < best:
         state["best"] = value
         if cfg.monitor != "loss":
-            state["best_params"] = [p.copy() for p in state["params"]]
+            state["best_weights"] = weights
     return state["bad"] > cfg.patience if cfg.monitor == "loss" else state["bad"] >= cfg.patience
 
 
-def fit_one(task: int, data: pd.DataFrame, cfg: NetworkConfig, n_features: int
-            ) -> tuple[list[np.ndarray], list[dict], int]:
-    """Train the network of one task. Returns its parameters, one history row
-    per epoch, and the number of epochs run."""
-    data = data.sort_values("key", kind="stable")
-    x = np.array(data["features"].tolist(), dtype=np.float64).reshape(-1, n_features)
-    y, w = (data[c].to_numpy(dtype=np.float64) for c in ("label", "weight"))
-    watched = data["monitor"].to_numpy(dtype=bool)
-    params = _init_params(n_features, cfg.hidden, np.random.default_rng([cfg.seed, task]))
-    state = {"params": params, "m": [np.zeros_like(p) for p in params],
-             "v": [np.zeros_like(p) for p in params], "step": 0, "best": None, "best_params": None, "bad": 0}
-    history = []
-    for epoch in range(cfg.max_epochs):
-        loss, stats = _epoch(state, x[~watched], y[~watched], w[~watched], cfg,
-                             np.random.default_rng([cfg.seed, task, epoch]))
-        val_loss, val_accuracy = _validate(state["params"], x[watched], y[watched], w[watched])
-        history.append({"task": task, "epoch": epoch + 1, "loss": loss, "val_loss": val_loss,
-                        "val_accuracy": val_accuracy} | _epoch_metrics(stats))
-        if _should_stop(state, cfg, loss, val_loss, val_accuracy):
-            break
-    return state["best_params"] or state["params"], history, len(history)
-
-
 def _padded(features: Column, width: int) -> Column:
     """Right-pad with zeros to ``width``: fits whose training rows lack a
     category have shorter vectors; within a task the layout is unchanged."""
@@ -298,42 +336,72 @@ def train(rows: DataFrame, cfg: NetworkConfig, n_features: int, tasks: list[int]
 
     ``rows`` holds training rows and, when ``monitor_col`` is true, the rows
     the stopping rule watches. ``weight_col`` gives row weights (default 1).
-    ``key_col`` decides which rows of a large table are used, and their order.
-    A task without rows keeps its initial parameters.
+    ``key_col`` decides the shard of a row, and the order within it. A task
+    without training rows keeps its initial parameters.
+
+    The driver receives the weights of every shard and network each round.
     """
     tasks = tasks or [0]
-    prepared = rows.select(
+    rows = pin(rows.select(
         (F.col(task_col) if task_col else F.lit(0)).cast("int").alias("task"),
         _padded(F.col(features_col).cast("array<double>"), n_features).alias("features"),
         F.col(label_col).cast("double").alias("label"),
         (F.col(weight_col) if weight_col else F.lit(1.0)).cast("double").alias("weight"),
         (F.coalesce(F.col(monitor_col), F.lit(False)) if monitor_col else F.lit(False)).alias("monitor"),
-        F.col(key_col).cast("string").alias("key"))
-    counts = {r["task"]: r["count"] for r in prepared.groupBy("task").count().collect()}
-    if max(counts.values(), default=0) > cfg.training_rows:
-        share = F.create_map(*(F.lit(v) for t, n in counts.items()
-                               for v in (t, min(1.0, cfg.training_rows / n))))
-        prepared = prepared.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000))
-                                  < share[F.col("task")] * 1_000_000)
-
-    def fit(data: pd.DataFrame) -> pd.DataFrame:
-        task = int(data["task"].iloc[0])
-        params, history, epochs = fit_one(task, data, cfg, n_features)
-        return pd.DataFrame([{"task": task, "params": params_to_json(params),
-                              "history": json.dumps(history), "epochs_run": epochs}])
-
-    # A fixed number of partitions keeps adaptive execution from putting
-    # several networks into one task because their rows are few.
-    result = prepared.repartition(4 * len(tasks), "task").groupBy("task").applyInPandas(fit, _RESULT_SCHEMA)
-    trained = TrainedNetworks(config=cfg, params={
-        t: _init_params(n_features, cfg.hidden, np.random.default_rng([cfg.seed, t])) for t in tasks})
-    for r in result.collect():
-        trained.params[r.task] = params_from_json(r.params)
-        trained.history.extend(json.loads(r.history))
-        trained.epochs_run[r.task] = r.epochs_run
+        F.xxhash64(F.col(key_col).cast("string")).alias("key")))
+    shards = max(cfg.shards, math.ceil(rows.count() / SHARD_ROWS))
+    rows = pin(rows.repartition(shards, "key").sortWithinPartitions("task", "key").drop("key"))
+
+    active, judged, pending = {}, {}, {}
+    for t in tasks:
+        start = _flat(_init_params(n_features, cfg.hidden, np.random.default_rng([cfg.seed, t])))
+        active[t] = _Optimiser(start, np.zeros_like(start), np.zeros_like(start))
+    final = {t: net.weights for t, net in active.items()}
+    states = {t: {"best": None, "best_weights": None, "bad": 0} for t in tasks}
+    trained, done = TrainedNetworks(config=cfg, params={}), 0
+    while active:
+        epochs = range(done, min(done + cfg.round_epochs, cfg.max_epochs))
+        found = _run_round(rows, active, judged, cfg, shards, n_features, epochs)
+        for t in list(active):
+            n, marks, path, moments = found.get(t, (0.0, None, None, None))
+            stopped = False
+            for i, row in enumerate(pending.pop(t, [])):
+                weight, loss, right = marks[3 * i:3 * i + 3]
+                if weight:
+                    row |= {"val_loss": float(loss / weight), "val_accuracy": float(right / weight)}
+                trained.history.append(row)
+                trained.epochs_run[t], final[t] = row["epoch"], judged[t][i]
+                stopped = _should_stop(states[t], cfg, final[t], row["loss"], row["val_loss"], row["val_accuracy"])
+                if stopped:
+                    break
+            if stopped or not n or not epochs:
+                del active[t]
+                continue
+            path = path.reshape(len(epochs), -1) / n
+            judged[t] = path[:, 1 + _STATS:]
+            pending[t] = [{"task": t, "epoch": e + 1, "loss": float(sums[0]), "val_loss": None, "val_accuracy": None}
+                          | _epoch_metrics(n * sums[1:1 + _STATS]) for e, sums in zip(epochs, path)]
+            mean, square = np.split(moments[:-1] / n, 2)
+            active[t] = _Optimiser(judged[t][-1], mean, square, moments[-1] / n)
+        done += len(epochs)
+    for t in tasks:
+        best = states[t]["best_weights"]
+        trained.params[t] = _shaped(final[t] if best is None else best, n_features, cfg.hidden)
     return trained
 
 
+def _run_round(rows: DataFrame, nets: dict[int, _Optimiser], judged: dict[int, np.ndarray], cfg: NetworkConfig,
+               shards: int, n_features: int, epochs: range) -> dict[int, list]:
+    """Run one round on all shards and add up what they report per network."""
+    found = rows.mapInArrow(lambda b: _shard_round(b, nets, judged, cfg, shards, n_features, epochs),
+                            "task int, rows double, marks binary, path binary, moments binary")
+    total = {}
+    for task, n, *packed in found.collect():
+        parts = [n, *(np.frombuffer(v) for v in packed)]
+        total[task] = [a + b for a, b in zip(total[task], parts)] if task in total else parts
+    return total
+
+
 def score_column(params: list[np.ndarray], features: Column | str) -> Column:
     """A column with the network's probability of class 1, computed in
     Arrow batches by a pandas UDF (the weights travel inside the UDF)."""

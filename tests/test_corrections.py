@@ -50,14 +50,14 @@ def test_split_filter_reaches_the_scan(spark, sf):
     assert "EqualTo(split,cv)" in plan
 
 
-@pytest.mark.parametrize("training_rows", [50_000, 500])
-def test_one_history_row_per_epoch_at_any_size(spark, training_rows):
+@pytest.mark.parametrize("shards", [1, 8])
+def test_one_history_row_per_epoch_on_any_number_of_shards(spark, shards):
     rng = np.random.default_rng(2)
     x = rng.integers(0, 2, (4000, 4)).astype(float)
     rows = [(i, x[i].tolist(), int(x[i, 0] != x[i, 1]), i % 7 == 0) for i in range(4000)]
     table = spark.createDataFrame(rows, "case_id long, features array<double>, label int, monitor boolean")
     config = NetworkConfig(hidden=(8,), max_epochs=40, batch_size=32, monitor="loss", learning_rate=0.02,
-                           training_rows=training_rows)
+                           shards=shards)
     trained = mlp.train(table, config, 4, monitor_col="monitor")
     assert [h["epoch"] for h in trained.history] == list(range(1, trained.epochs_run[0] + 1))
     assert all(h["val_loss"] is not None for h in trained.history)
