@@ -1,10 +1,9 @@
 """Remove byte strings that already occur earlier in the corpus.
 
-This is the suffix-array way of removing repeats, without the array of all
-suffixes. A sample of the suffixes, a cover that is sure to hold equal places
-of equal strings, is named and sorted by name; neighbours in that order with
-the same name repeat. The other suffixes are placed by the sampled ones next to
-them and compared only where the names leave open whether they repeat.
+No suffix array is built. Positions are sampled by content, so that equal
+strings are sampled at equal places, and the runs of strings between them are
+compared by fingerprint, then byte by byte where fingerprints leave it open
+whether they repeat (see :mod:`prognos.llm.repeats`).
 """
 
 from __future__ import annotations
@@ -62,8 +61,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept``, one row per input
     row. ``kept`` is binary, since a cut may fall inside a character. A null
-    text is empty. ``doc_id`` must identify a text; rows with a null id stay as
-    they are. Other columns are ignored.
+    text is empty. Exact copies of a row (same id and text) count as one row and
+    get the same result. Different texts under one id are ordered by a hash of
+    the text. Rows with a null id stay as they are. Other columns are ignored.
     """
     rule = Repetition(length, min(GRAM_BYTES, length), _bytes, _bytes_of, within_document=True)
     return with_repeats(docs, rule).mapInArrow(lambda b: _remove(b, length), CLEANED)

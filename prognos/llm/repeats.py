@@ -14,6 +14,11 @@ form one run. The steps are:
    corpus order. An anchor with very many runs is split by longer prefixes.
 3. Join the repeated windows to the texts.
 
+Rows are told apart by their id and ``version``, a hash of the text, so rows
+that share an id never lose each other's passages. Exact copies of a row have
+the same windows at the same places. These count once, and each copy gets the
+result of the one row.
+
 Each batch first drops what repeats within itself, so a passage that a large
 part of the corpus shares reaches its group once per batch only.
 """
@@ -25,7 +30,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prognos.llm.textblocks import Block, Spans, blocks, mix, owner
@@ -34,9 +39,9 @@ from prognos.session import pin
 BLOCK_BYTES = 1_000_000
 LOW = np.uint64(0xFFFFFFFF)
 
-RUNS = "doc_id long, start int, count int, prefix long, name long, known boolean"
-SPELLED = "prefix long, doc_id long, start int, count int, units binary"
-REPEATS = "doc_id long, start int, count int"
+RUNS = "doc_id long, version int, start int, count int, prefix long, name long, known boolean"
+SPELLED = "prefix long, doc_id long, version int, start int, count int, units binary"
+REPEATS = "doc_id long, version int, start int, count int"
 
 
 @dataclass(frozen=True)
@@ -93,10 +98,11 @@ def _earliest(keys: np.ndarray) -> np.ndarray:
     return first
 
 
-def _repeated(keys: np.ndarray, docs: np.ndarray, rule: Repetition) -> np.ndarray:
-    """Which rows, in corpus order, repeat an earlier one."""
-    first = _earliest(keys)
-    return first < np.arange(len(keys)) if rule.within_document else docs[first] < docs
+def _repeated(keys: np.ndarray, places: np.ndarray, rule: Repetition) -> np.ndarray:
+    """Which rows, in corpus order, repeat an earlier one. ``places`` holds the
+    document, version and start of each."""
+    before = places[:, _earliest(keys)]
+    return (before != places).any(axis=0) if rule.within_document else before[0] < places[0]
 
 
 def _batch(columns: dict[str, np.ndarray], schema: list[tuple[str, pa.DataType]]) -> pa.RecordBatch:
@@ -105,35 +111,35 @@ def _batch(columns: dict[str, np.ndarray], schema: list[tuple[str, pa.DataType]]
 
 
 def _name_runs(batches: Iterator[pa.RecordBatch], rule: Repetition) -> Iterator[pa.RecordBatch]:
-    schema = [("doc_id", pa.int64()), ("start", pa.int32()), ("count", pa.int32()),
+    schema = [("doc_id", pa.int64()), ("version", pa.int32()), ("start", pa.int32()), ("count", pa.int32()),
               ("prefix", pa.int64()), ("name", pa.int64()), ("known", pa.bool_())]
     for batch in batches:
-        ids = batch.column("doc_id").to_numpy()
-        order = np.argsort(ids, kind="stable")
-        ids, parts = ids[order], []
+        ids, versions = (batch.column(c).to_numpy() for c in ("doc_id", "version"))
+        order = np.lexsort((versions, ids))
+        ids, versions, parts = ids[order], versions[order], []
         for block in blocks(batch.column("text").take(pa.array(order)), BLOCK_BYTES):
             values, bounds = rule.units(block)
             text, first, count, anchor, name = _runs(values, bounds, rule)
-            parts.append((ids[block.first + text], first - bounds[text], count, anchor, name))
+            parts.append((ids[block.first + text], versions[block.first + text], first - bounds[text], count, anchor, name))
         if not parts:
             continue
-        doc, start, count, prefix, name = (np.concatenate(x) for x in zip(*parts))
+        doc, version, start, count, prefix, name = (np.concatenate(x) for x in zip(*parts))
         prefix, name = prefix.astype(np.uint64), name.astype(np.uint64)
-        known = _repeated(prefix ^ mix(name), doc, rule)
+        known = _repeated(prefix ^ mix(name), np.stack([doc, version, start]), rule)
         # Neighbouring runs known to repeat go on as one row, under a key of
         # their own: they need no comparison.
         follows = np.zeros(len(doc), dtype=bool)
         follows[1:] = known[1:] & known[:-1] & (doc[1:] == doc[:-1]) \
-            & (start[1:] == start[:-1] + count[:-1])
+            & (version[1:] == version[:-1]) & (start[1:] == start[:-1] + count[:-1])
         heads = np.flatnonzero(~follows)
         if not len(heads):
             continue
         count = np.add.reduceat(count, heads)
-        doc, start, prefix, name, known = (x[heads] for x in (doc, start, prefix, name, known))
+        doc, version, start, prefix, name, known = (x[heads] for x in (doc, version, start, prefix, name, known))
         own = mix(doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + start.astype(np.uint64))
         prefix = np.where(known, own, prefix)
-        yield _batch({"doc_id": doc, "start": start, "count": count, "prefix": prefix.view(np.int64),
-                      "name": name.view(np.int64), "known": known}, schema)
+        yield _batch({"doc_id": doc, "version": version, "start": start, "count": count,
+                      "prefix": prefix.view(np.int64), "name": name.view(np.int64), "known": known}, schema)
 
 
 def _ranges(column: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
@@ -149,10 +155,10 @@ def _ranges(column: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
 
 def _spell(batches: Iterator[pa.RecordBatch], rule: Repetition) -> Iterator[pa.RecordBatch]:
     """The units of the runs that need comparing."""
-    schema = [("prefix", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()),
+    schema = [("prefix", pa.int64()), ("doc_id", pa.int64()), ("version", pa.int32()), ("start", pa.int32()),
               ("count", pa.int32()), ("units", pa.binary())]
     for batch in batches:
-        ids = batch.column("doc_id").to_numpy()
+        ids, versions = (batch.column(c).to_numpy() for c in ("doc_id", "version"))
         rows, fields = _ranges(batch.column("open"))
         start, count = (fields[x].to_numpy().astype(np.int64) for x in ("start", "count"))
         prefix = fields["prefix"].to_numpy()
@@ -174,41 +180,42 @@ def _spell(batches: Iterator[pa.RecordBatch], rule: Repetition) -> Iterator[pa.R
                 keys = np.where(split, longer, keys)
             lo, hi = rule.bytes_of(block, first, first + n + rule.window - 1)
             data = block.data.tobytes()
-            yield _batch({"prefix": keys, "doc_id": ids[block.first + text], "start": first - bounds[text],
+            yield _batch({"prefix": keys, "doc_id": ids[block.first + text],
+                          "version": versions[block.first + text], "start": first - bounds[text],
                           "count": n, "units": [data[x:y] for x, y in zip(lo.tolist(), hi.tolist())]}, schema)
 
 
 def _compare(batches: Iterator[pa.RecordBatch], rule: Repetition) -> Iterator[pa.RecordBatch]:
     """Compare the windows of runs that arrive by prefix and in corpus order."""
-    schema = [("doc_id", pa.int64()), ("start", pa.int32()), ("count", pa.int32())]
-    open_prefix, seen_keys, seen_docs = None, np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    schema = [("doc_id", pa.int64()), ("version", pa.int32()), ("start", pa.int32()), ("count", pa.int32())]
+    open_prefix, seen_keys, seen_places = None, np.zeros(0, np.uint64), np.zeros((3, 0), np.int64)
     for batch in batches:
-        every = [batch.column(x).to_numpy() for x in ("prefix", "doc_id", "start", "count")]
+        every = [batch.column(x).to_numpy() for x in ("prefix", "doc_id", "version", "start", "count")]
         for block in blocks(batch.column("units"), BLOCK_BYTES):
-            prefix, doc, start, count = (x[block.first:block.first + len(block)] for x in every)
+            prefix, doc, version, start, count = (x[block.first:block.first + len(block)] for x in every)
             values, bounds = rule.units(block)
             row = np.repeat(np.arange(len(count)), count)
             place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
             at = bounds[row] + place
             keys = Spans(values).hash(at, at + rule.window) ^ mix(prefix.view(np.uint64))[row]
-            docs = doc[row]
+            places = np.stack([doc[row], version[row], start[row] + place])
             if prefix[0] != open_prefix:
-                seen_keys, seen_docs = seen_keys[:0], seen_docs[:0]
+                seen_keys, seen_places = seen_keys[:0], seen_places[:, :0]
             old = len(seen_keys)
-            all_keys, all_docs = np.concatenate([seen_keys, keys]), np.concatenate([seen_docs, docs])
-            again = _repeated(all_keys, all_docs, rule)[old:]
+            all_keys, all_places = np.concatenate([seen_keys, keys]), np.hstack([seen_places, places])
+            again = _repeated(all_keys, all_places, rule)[old:]
             # Keep the first windows of the last prefix: it may go on.
             open_prefix = prefix[-1]
             tail = np.concatenate([np.full(old, prefix[0] == open_prefix), (prefix == open_prefix)[row]])
             tail &= _earliest(all_keys) == np.arange(len(all_keys))
-            seen_keys, seen_docs = all_keys[tail], all_docs[tail]
+            seen_keys, seen_places = all_keys[tail], all_places[:, tail]
             ends = np.flatnonzero(np.concatenate(
                 [[True], (again[1:] != again[:-1]) | (row[1:] != row[:-1]), [True]])) \
                 if len(again) else np.zeros(1, int)
             heads = ends[:-1][again[ends[:-1]]] if len(again) else ends[:0]
             sizes = np.diff(ends)[again[ends[:-1]]] if len(again) else ends[:0]
-            yield _batch({"doc_id": docs[heads], "start": start[row[heads]] + place[heads],
-                          "count": sizes}, schema)
+            found = dict(zip(("doc_id", "version", "start"), places[:, heads]))
+            yield _batch(found | {"count": sizes}, schema)
 
 
 def covered(batch_ranges: pa.Array, block: Block, bounds: np.ndarray, window: int) -> np.ndarray:
@@ -230,30 +237,35 @@ def with_repeats(docs: DataFrame, rule: Repetition) -> DataFrame:
     Rows without an id neither repeat nor are repeated."""
     # The texts are needed twice. Without a cast both uses have the same plan,
     # and Spark shuffles them once.
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text", F.hash("text").alias("version"))
     if dict(docs.dtypes)["doc_id"] != "bigint":
         texts = texts.withColumn("doc_id", F.col("doc_id").cast("long"))
     placed = texts.where("doc_id is not null").repartition("doc_id")
     runs = texts.where("doc_id is not null").mapInArrow(lambda b: _name_runs(b, rule), RUNS)
     same_prefix = Window.partitionBy("prefix")
     same_name = Window.partitionBy("prefix", "name")
-    later = F.row_number().over(same_name.orderBy("doc_id", "start")) > 1 if rule.within_document \
-        else F.col("doc_id") > F.min("doc_id").over(same_name)
+    place = F.struct("doc_id", "version", "start") if rule.within_document else F.col("doc_id")
+    later = place > F.min(place).over(same_name)
+
+    def of_version(ranges: str) -> Column:
+        return F.filter(ranges, lambda x: x["version"] == F.col("version")).alias(ranges)
+
     judged = runs.select(
-        "doc_id", "start", "count", "prefix", (F.col("known") | later).alias("again"),
+        "doc_id", "version", "start", "count", "prefix", (F.col("known") | later).alias("again"),
         (F.min("name").over(same_prefix) != F.max("name").over(same_prefix)).alias("mixed"),
         (F.count("*").over(same_prefix) > rule.crowd).alias("crowded")).where("again or mixed")
     marked = pin(judged.groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("again"), F.struct("start", "count"))).alias("repeats"),
-        F.collect_list(F.when(~F.col("again"), F.struct("start", "count", "prefix", "crowded")))
+        F.collect_list(F.when(F.col("again"), F.struct("version", "start", "count"))).alias("repeats"),
+        F.collect_list(F.when(~F.col("again"), F.struct("version", "start", "count", "prefix", "crowded")))
         .alias("open")))
     compared = placed.join(marked.where("size(open) > 0").select("doc_id", "open"), "doc_id") \
+        .select("doc_id", "text", "version", of_version("open")) \
         .mapInArrow(lambda b: _spell(b, rule), SPELLED) \
-        .repartition("prefix").sortWithinPartitions("prefix", "doc_id", "start") \
+        .repartition("prefix").sortWithinPartitions("prefix", "doc_id", "version", "start") \
         .mapInArrow(lambda b: _compare(b, rule), REPEATS)
     repeats = marked.select("doc_id", F.explode("repeats").alias("range")) \
-        .unionByName(compared.select("doc_id", F.struct("start", "count").alias("range"))) \
+        .unionByName(compared.select("doc_id", F.struct("version", "start", "count").alias("range"))) \
         .groupBy("doc_id").agg(F.collect_list("range").alias("repeats"))
-    unnamed = texts.where("doc_id is null").withColumn(
-        "repeats", F.lit(None).cast("array<struct<start: int, count: int>>"))
-    return placed.join(repeats, "doc_id", "left").unionByName(unnamed)
+    unnamed = texts.where("doc_id is null").select("doc_id", "text", F.lit(None).cast(
+        "array<struct<version: int, start: int, count: int>>").alias("repeats"))
+    return placed.join(repeats, "doc_id", "left").select("doc_id", "text", of_version("repeats")).unionByName(unnamed)

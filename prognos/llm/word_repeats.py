@@ -1,10 +1,9 @@
 """Remove passages of words that an earlier document already has.
 
-The suffixes of all documents are split into groups by their first words, with
-longer prefixes where a group would be too large, and each group is compared on
-its own. Within a group, windows with the same words are the leaves below one
-deep inner node of the group's suffix tree: a passage that repeats. The
-document with the smallest id keeps it.
+No suffix tree is built. Windows of words are grouped by a short sequence in
+them that is chosen by content, with longer sequences where a group would be too
+large, and each group is compared on its own (see :mod:`prognos.llm.repeats`).
+The document with the smallest id keeps a passage.
 """
 
 from __future__ import annotations

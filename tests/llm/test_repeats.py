@@ -99,3 +99,21 @@ def test_null_ids_and_empty_tables(spark):
     assert words == {None: 0, 1: 0, 2: 200}
     assert remove_repeated_passages(docs.limit(0)).count() == 0
     assert remove_repeated_strings(docs.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id(spark):
+    """Copies of a row keep their text, and a text loses only its own repeats."""
+    rng = random.Random(9)
+    own, other, shared = (" ".join(f"{c}{rng.randrange(10**6)}" for _ in range(60)) for c in "abc")
+    rows = [(1, shared, None), (2, own, None), (2, own, None), (3, f"{shared} {other}", None), (3, own + " x", None),
+            (4, other, None), (5, f"{own} {own}", None), (5, f"{own} {own}", None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for table in (docs.coalesce(1), docs.repartition(8)):
+        words = sorted((r.doc_id, r.n_words, r.n_removed) for r in remove_repeated_passages(table).collect())
+        assert words == [(1, 60, 0), (2, 60, 0), (2, 60, 0), (3, 61, 60), (3, 120, 60), (4, 60, 60),
+                         (5, 120, 120), (5, 120, 120)]
+        kept = sorted((r.doc_id, bytes(r.kept).decode()) for r in remove_repeated_strings(table).collect())
+        assert kept[:3] == [(1, shared), (2, own), (2, own)]
+        assert (3, " x") in kept or (3, "x") in kept
+        assert [k for k in kept if k[0] == 3 and k[1].endswith(other)] and (4, "") in kept
+        assert kept[-1] == kept[-2] and len(kept[-1][1]) <= 1
