@@ -40,7 +40,7 @@ from prognos.session import pin
 # Thresholds of the per-epoch approximate AUC: 200 evenly spaced on [0, 1].
 EPOCH_AUC_THRESHOLDS = 200
 # Most rows of a shard on average; they stay in its memory for a round.
-SHARD_ROWS = 200_000
+SHARD_ROWS = 100_000
 _EPS = 1e-7
 
 
@@ -74,7 +74,7 @@ class NetworkConfig:
     patience: int = 10
     tol: float = 1e-4
     seed: int = 42
-    shards: int = 8
+    shards: int = 4
     round_epochs: int = 10
 
 
