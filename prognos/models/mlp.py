@@ -121,10 +121,9 @@ def _log_loss(p: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def _penalty(params: list[np.ndarray], cfg: NetworkConfig, batch: int) -> tuple[float, list]:
-    """L2 term and its gradient for each parameter array."""
+    """L2 term and its gradient for each parameter array (0 where none)."""
     n_layers = len(params) // 2
-    grads = [np.zeros_like(p) for p in params]
-    total = 0.0
+    grads, total = [0.0] * len(params), 0.0
     if cfg.l2 <= 0:
         return total, grads
     for i in range(n_layers):
@@ -135,7 +134,7 @@ def _penalty(params: list[np.ndarray], cfg: NetworkConfig, batch: int) -> tuple[
             scale = cfg.l2
         else:
             continue
-        total += scale * float(np.sum(w * w))
+        total += scale * float(np.vdot(w, w))
         grads[2 * i] = 2.0 * scale * w
     return total, grads
 
