@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prognos.functions import labels as L
-from prognos.operators.ranking import double_bucket, ordered_rank
+from prognos.operators.ranking import exact_quantiles
 
 NUMERIC = "tmb"
 
@@ -63,18 +63,8 @@ def _missing_numeric(c: Column) -> Column:
 
 def exact_median(df: DataFrame, value_col: str, group_cols: list[str]) -> DataFrame:
     """Exact median of the non-missing values (null and NaN are missing) per
-    group; an even count averages the two middle values.
-
-    Values are ranked with the range-partitioned ranking, so no task holds a
-    group's distinct values in memory.
-    """
-    vals = df.where(~_missing_numeric(F.col(value_col))).select(*group_cols, value_col)
-    ranked = ordered_rank(vals, group_cols, [value_col], "_r", bucket=double_bucket(value_col))
-    counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    joined = _join_groups(ranked, counts, group_cols)
-    mid = joined.where((F.col("_r") == F.floor((F.col("_n") - 1) / 2)) |
-                       (F.col("_r") == F.floor(F.col("_n") / 2)))
-    return mid.groupBy(*group_cols).agg(F.avg(value_col).alias("median"))
+    group; an even count averages the two middle values."""
+    return exact_quantiles(df, value_col, group_cols, {"median": 0.5})
 
 
 def _join_groups(left: DataFrame, right: DataFrame, group_cols: list[str],
@@ -90,14 +80,19 @@ def _join_groups(left: DataFrame, right: DataFrame, group_cols: list[str],
     return left.join(r, cond, how).drop(*[f"_g_{c}" for c in group_cols])
 
 
+def numeric_columns(numeric: str | list[str] | None) -> list[str]:
+    """The numeric features as a list: one name, several or none."""
+    return [numeric] if isinstance(numeric, str) else list(numeric or [])
+
+
 def fit_statistics(train: DataFrame, group_cols: list[str] | None = None,
-                   markers: list[str] | None = None, numeric: str | None = NUMERIC,
+                   markers: list[str] | None = None, numeric: str | list[str] | None = NUMERIC,
                    label_col: str | None = None) -> DataFrame:
     """Fit imputation, one-hot and scaling statistics per fit group.
 
     Columns: the group columns, ``n`` rows, per marker ``<m>_mode`` and
-    ``<m>_vocab`` (sorted array of the values seen), and when ``numeric`` is
-    given ``<numeric>_median``, ``<numeric>_mean`` and ``<numeric>_std`` (of
+    ``<m>_vocab`` (sorted array of the values seen), and for each ``numeric``
+    column ``<numeric>_median``, ``<numeric>_mean`` and ``<numeric>_std`` (of
     the median-imputed column, population deviation). With ``label_col``,
     also the balanced class weights ``weight_0`` and ``weight_1``.
 
@@ -120,16 +115,16 @@ def fit_statistics(train: DataFrame, group_cols: list[str] | None = None,
             f"weight_{c}": F.when(F.col(f"_n{c}") > 0,
                                   F.col("n").cast("double") / (2.0 * F.col(f"_n{c}")))
             for c in (0, 1)}).drop("_n0", "_n1")
+    numeric = numeric_columns(numeric)
     if numeric:
-        med = exact_median(base, numeric, g).withColumnRenamed("median", f"{numeric}_median")
-        with_med = _join_groups(base.select(*g, numeric), med, g, "left")
-        imputed = F.when(_missing_numeric(F.col(numeric)), F.col(f"{numeric}_median")) \
-            .otherwise(F.col(numeric))
-        moments = (with_med.groupBy(*g)
-                   .agg(F.avg(imputed).alias(f"{numeric}_mean"),
-                        F.stddev_pop(imputed).alias(f"{numeric}_std")))
-        stats = _join_groups(stats, med, g, "left", broadcast=False)
-        stats = _join_groups(stats, moments, g, "left", broadcast=False)
+        filled, moments = base.select(*g, *numeric), []
+        for c in numeric:
+            med = exact_median(base, c, g).withColumnRenamed("median", f"{c}_median")
+            stats = _join_groups(stats, med, g, "left", broadcast=False)
+            filled = _join_groups(filled, med, g, "left")
+            moments += [F.avg(imputed_numeric(c)).alias(f"{c}_mean"),
+                        F.stddev_pop(imputed_numeric(c)).alias(f"{c}_std")]
+        stats = _join_groups(stats, filled.groupBy(*g).agg(*moments), g, "left", broadcast=False)
     return stats
 
 
@@ -167,12 +162,10 @@ def _indicators(m: str) -> Column:
     return F.transform(F.col(f"{m}_vocab"), hit)
 
 
-def feature_vector(numeric: str | None = NUMERIC, interactions: bool = False,
+def feature_vector(numeric: str | list[str] | None = NUMERIC, interactions: bool = False,
                    markers: list[str] | None = None) -> Column:
     """The model input: [scaled numeric] + one-hot block [+ interactions]."""
-    parts = []
-    if numeric:
-        parts.append(F.array(scaled_numeric(numeric)))
+    parts = [F.array(*map(scaled_numeric, numeric_columns(numeric)))] if numeric else []
     parts.append(one_hot_block(markers))
     if interactions:
         parts.append(F.array(*[F.col(n).cast("double") for n in INTERACTION_NAMES]))
@@ -194,12 +187,12 @@ def stat_columns(stats: DataFrame, group_cols: list[str] | None = None) -> list[
 
 
 def assemble(df: DataFrame, stats: DataFrame, group_cols: list[str] | None = None,
-             numeric: str | None = NUMERIC, interactions: bool = False,
-             out_col: str = "features") -> DataFrame:
+             numeric: str | list[str] | None = NUMERIC, interactions: bool = False,
+             out_col: str = "features", markers: list[str] | None = None) -> DataFrame:
     """Add ``out_col`` (ARRAY<DOUBLE>) from fitted statistics; interaction
     columns must already be present when ``interactions`` is set."""
     joined = apply_statistics(df, stats, group_cols)
-    out = joined.withColumn(out_col, feature_vector(numeric, interactions))
+    out = joined.withColumn(out_col, feature_vector(numeric, interactions, markers))
     return out.drop(*stat_columns(stats, group_cols))
 
 

@@ -130,3 +130,42 @@ def dense_positions(df: DataFrame, order_col: str, position_col: str = "position
                     num_partitions: int | None = None) -> DataFrame:
     """Number rows 0..n-1 by ascending ``order_col`` (unique values)."""
     return ordered_rank(df, [], [order_col], position_col, num_partitions=num_partitions)
+
+
+def exact_quantiles(df: DataFrame, value_col: str, group_cols: list[str],
+                    quantiles: dict[str, float]) -> DataFrame:
+    """Exact quantiles per group, one column for each name in ``quantiles``,
+    interpolated linearly between neighbouring ranks. Null and NaN are left out;
+    a group without other values has no row.
+
+    Equal values are counted before the shuffle, so a value that half of all
+    rows share is one row. Counts per bucket then tell which buckets hold the
+    wanted ranks, and only the values of those are put in order.
+    """
+    value = F.col(value_col).cast("double")
+    counts = df.where(value.isNotNull() & ~F.isnan(value)) \
+        .groupBy(*group_cols, value.alias("_v")).agg(F.count(F.lit(1)).alias("_n")) \
+        .withColumn("_bkt", double_bucket("_v"))
+    group = Window.partitionBy(*group_cols)
+    buckets = counts.groupBy(*group_cols, "_bkt").agg(F.sum("_n").alias("_n")).withColumns({
+        "_end": F.sum("_n").over(group.orderBy("_bkt")), "_total": F.sum("_n").over(group)})
+
+    def wanted(name: str, fraction: float) -> list[Column]:
+        """The ranks on both sides of a quantile, with their shares in it."""
+        place = F.lit(float(fraction)) * (F.col("_total") - 1)
+        low = F.floor(place)
+        return [F.struct(F.lit(name).alias("name"), rank.alias("rank"), share.alias("share"))
+                for rank, share in ((low, 1 - (place - low)), (low + 1, place - low))]
+
+    start = F.col("_end") - F.col("_n")
+    ranks = F.filter(F.array(*(r for q in quantiles.items() for r in wanted(*q))),
+                     lambda r: (r["share"] > 0) & (r["rank"] >= start) & (r["rank"] < F.col("_end")))
+    holding = buckets.select(*group_cols, "_bkt", start.alias("_start"), ranks.alias("_ranks")) \
+        .where(F.size("_ranks") > 0)
+    inside = Window.partitionBy(*group_cols, "_bkt").orderBy("_v")
+    placed = _join_null_safe(counts, holding, [*group_cols, "_bkt"]) \
+        .withColumn("_end", F.col("_start") + F.sum("_n").over(inside))
+    found = placed.select(*group_cols, "_v", F.explode(F.filter(
+        "_ranks", lambda r: (r["rank"] >= F.col("_end") - F.col("_n")) & (r["rank"] < F.col("_end")))).alias("_r"))
+    return found.groupBy(*group_cols).agg(*(
+        F.sum(F.when(F.col("_r.name") == name, F.col("_v") * F.col("_r.share"))).alias(name) for name in quantiles))

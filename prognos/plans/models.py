@@ -28,10 +28,11 @@ def split_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return pin(SP.train_val_test_split(cases))
 
 
-def feature_width(stats: DataFrame, numeric: bool, interactions: bool) -> int:
+def feature_width(stats: DataFrame, numeric: int, interactions: bool, markers: list[str] | None = None) -> int:
     """Length of the longest feature vector implied by fitted statistics (one
-    row per fit; folds may see different categories)."""
-    total = sum((F.size(f"{m}_vocab") for m in L.MARKERS[1:]), F.size(f"{L.MARKERS[0]}_vocab"))
+    row per fit; folds may see different categories), with ``numeric`` numbers."""
+    first, *others = markers or L.MARKERS
+    total = sum((F.size(f"{m}_vocab") for m in others), F.size(f"{first}_vocab"))
     widest = stats.agg(F.max(total).alias("w")).first().w or 0
     return int(numeric) + int(widest) + (len(FE.INTERACTION_NAMES) if interactions else 0)
 
@@ -67,6 +68,29 @@ def fit_balanced_logistic(feats: DataFrame, width: int, fit_filter=None, C: floa
     return logistic.fit_all(train.withColumn("task", F.lit(0)), [0], width, C)
 
 
+def balanced_logistic_scores(fitting: DataFrame, scoring: DataFrame, numeric: str | list[str] | None = FE.NUMERIC,
+                             markers: list[str] | None = None, C: float = 1.0) -> tuple[DataFrame, DataFrame]:
+    """Many balanced logistic regressions at once, applied to other rows.
+
+    Both frames name in ``task`` the fit that a row belongs to; preprocessing,
+    class weights and coefficients come from the task's ``fitting`` rows alone.
+    Returns ``scoring`` with ``score``, and the statistics of every fit, in which
+    ``weight_0`` or ``weight_1`` is null if the fit lacked that class.
+    """
+    stats = pin(FE.fit_statistics(fitting, ["task"], markers, numeric, label_col=L.TARGET))
+    width = feature_width(stats, len(FE.numeric_columns(numeric)), False, markers)
+    weights = stats.select("task", F.col("weight_0").alias("_w0"), F.col("weight_1").alias("_w1"))
+    label = F.col(L.TARGET).cast("int")
+    train, rest = (FE.assemble(rows, stats, ["task"], numeric, markers=markers) for rows in (fitting, scoring))
+    train = FE.apply_statistics(train, weights, ["task"]).select(
+        "task", "features", label.alias("label"), F.when(label == 1, F.col("_w1")).otherwise(F.col("_w0")).alias("weight"))
+    tasks = [r.task for r in stats.select("task").collect()]
+    if not tasks:
+        return scoring.withColumn("score", F.lit(None).cast("double")), stats
+    fits = logistic.fit_all(train, tasks, width, C)
+    return rest.withColumn("score", logistic.score_column(fits, task="task")).drop("features"), stats
+
+
 def logistic_regression(spark: SparkSession, data_dir: str, C: float = 1.0) -> DataFrame:
     """Class-balanced, L2-penalised logistic regression fitted on all
     distinct cases (features and weights fitted on the same rows); the fitted
