@@ -11,6 +11,8 @@ Settings per configuration name (hidden layers, L2, epochs, batch, stopping):
 * ``net32_16_drop`` (and ``_bal``): layers 32 and 16 with dropout 0.3 and
   0.2, L2 1e-3 on hidden kernels, at most 400 epochs, batch 32, stop after 20
   epochs without lower validation loss, keep the best.
+* The plain network: one ReLU layer of 16, batch 32, all of its 200 epochs; no
+  penalty, dropout or stopping.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ DEEP_L2 = NetworkConfig(hidden=(32, 16), l2=1e-2, l2_style="per_batch", max_epoc
 DROPOUT = NetworkConfig(hidden=(32, 16), l2=1e-3, l2_style="hidden_kernels", dropout=(0.3, 0.2),
                         max_epochs=400, batch_size=32, monitor="val_loss", patience=20)
 
+PLAIN = NetworkConfig(hidden=(16,), l2=0.0, max_epochs=200, batch_size=32, monitor=None)
+
 # Share of the training rows held aside for accuracy-based early stopping.
 EARLY_STOP_FRACTION = 0.15
 

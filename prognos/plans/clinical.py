@@ -96,9 +96,8 @@ def feature_lift(fitting: DataFrame, test: DataFrame,
     fitting, test = (rows.withColumn("task", F.lit(0)) for rows in (fitting, test))
     for name, (categories, numbers) in feature_sets.items():
         scored, _ = balanced_logistic_scores(fitting, test, numbers, categories)
-        counts = M.score_counts(scored.select(F.lit(name).alias("feature_set"), F.col(L.TARGET).alias("label"), "score"),
-                                ["feature_set"])
-        auc = M.roc_auc(counts, ["feature_set"], out_col="roc_auc")
+        named = scored.select(F.lit(name).alias("feature_set"), F.col(L.TARGET).alias("label"), "score")
+        auc = M.roc_auc(M.score_counts(named, ["feature_set"]), ["feature_set"], out_col="roc_auc")
         aucs = auc if aucs is None else aucs.unionByName(auc)
     sizes = test.sparkSession.createDataFrame(
         [(name, n_fit, n_test) for name in feature_sets], "feature_set string, n_fit bigint, n_test bigint")
@@ -119,15 +118,16 @@ def held_out_sites(cases: DataFrame) -> tuple[DataFrame, DataFrame]:
     them, and the statistics of each cohort's model. A case without a cohort
     helps to fit every model and is not scored. The number of cohorts must be
     small: a case is fitted on once for each of them."""
-    sites = [r.cohort for r in cases.where("cohort is not null").select("cohort").distinct().orderBy("cohort").collect()]
-    own = F.array_position(F.array(*map(F.lit, sites)).cast("array<string>"), F.col("cohort")).cast("int") - 1
+    known = cases.where("cohort is not null").select("cohort").distinct()
+    sites = [r.cohort for r in known.orderBy("cohort").collect()]
+    names = F.array(*map(F.lit, sites)).cast("array<string>")
+    own = F.array_position(names, F.col("cohort")).cast("int") - 1
     tasks = F.array(*map(F.lit, range(len(sites)))).cast("array<int>")
     numbered = pin(cases.withColumn("_own", own))
     fitting = numbered.withColumn("task", F.explode(F.filter(tasks, lambda t: ~t.eqNullSafe(F.col("_own")))))
     scored, stats = balanced_logistic_scores(
         fitting.drop("_own"), numbered.where("_own is not null").withColumnRenamed("_own", "task"))
-    return scored, stats.withColumn("cohort", F.element_at(
-        F.array(*map(F.lit, sites)).cast("array<string>"), F.col("task") + 1))
+    return scored, stats.withColumn("cohort", F.element_at(names, F.col("task") + 1))
 
 
 def cross_site_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +135,10 @@ def cross_site_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     only; null where those lack an outcome class."""
     cases = distinct_cases(tables.cohort_cases(spark, data_dir))
     scored, stats = held_out_sites(cases)
-    block = M.metric_block(M.score_counts(pin(scored.select("cohort", F.col(L.TARGET).alias("label"), "score")),
-                                          ["cohort"]), ["cohort"]).drop("n")
-    fits = stats.select("cohort", F.col("n").alias("n_fit"), (F.col("weight_0") + F.col("weight_1")).isNotNull().alias("_both"))
+    scored = pin(scored.select("cohort", F.col(L.TARGET).alias("label"), "score"))
+    block = M.metric_block(M.score_counts(scored, ["cohort"]), ["cohort"]).drop("n")
+    fits = stats.select("cohort", F.col("n").alias("n_fit"),
+                        (F.col("weight_0") + F.col("weight_1")).isNotNull().alias("_both"))
     sizes = cases.where("cohort is not null").groupBy("cohort").agg(F.count(F.lit(1)).alias("n"))
     return sizes.join(fits, "cohort", "left").join(block, "cohort", "left").select(
         "cohort", F.coalesce("n_fit", F.lit(0)).cast("bigint").alias("n_fit"), "n",

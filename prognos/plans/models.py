@@ -7,6 +7,8 @@ fitted on training rows only and applied unchanged to all rows.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +17,10 @@ from prognos.functions import labels as L
 from prognos.models import logistic, mlp, presets, trees
 from prognos.models.mlp import NetworkConfig
 from prognos.operators import features as FE
+from prognos.operators import metrics as M
 from prognos.operators import splits as SP
 from prognos.operators.profile import class_weights, distinct_cases
-from prognos.session import pin
+from prognos.session import new_run_path, pin
 from prognos.sources import tables
 
 
@@ -83,7 +86,8 @@ def balanced_logistic_scores(fitting: DataFrame, scoring: DataFrame, numeric: st
     label = F.col(L.TARGET).cast("int")
     train, rest = (FE.assemble(rows, stats, ["task"], numeric, markers=markers) for rows in (fitting, scoring))
     train = FE.apply_statistics(train, weights, ["task"]).select(
-        "task", "features", label.alias("label"), F.when(label == 1, F.col("_w1")).otherwise(F.col("_w0")).alias("weight"))
+        "task", "features", label.alias("label"),
+        F.when(label == 1, F.col("_w1")).otherwise(F.col("_w0")).alias("weight"))
     tasks = [r.task for r in stats.select("task").collect()]
     if not tasks:
         return scoring.withColumn("score", F.lit(None).cast("double")), stats
@@ -220,6 +224,20 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("model", "epoch", "loss", "val_loss", "val_accuracy", "epochs_run")
 
 
+def baseline_loss_curve(spark: SparkSession, data_dir: str, epochs: int = presets.PLAIN.max_epochs) -> DataFrame:
+    """Training and validation loss per epoch of the plain network, which runs
+    all its epochs. Its metrics and confusion counts on the test split at
+    threshold 0.5 are saved as JSON."""
+    feats, width = prepared_features(split_cases(spark, data_dir))
+    trained = fit_network(feats, width, replace(presets.PLAIN, max_epochs=epochs))
+    test = feats.where("split = 'test'").select(
+        "split", "label", mlp.score_column(trained.params[0], "features").alias("score"))
+    counts = pin(M.score_counts(test, ["split"]))
+    M.metric_block(counts, ["split"]).join(M.confusion(counts, ["split"]), "split") \
+        .coalesce(1).write.json(new_run_path(spark, "plain_network"))
+    return _history_rows(spark, trained, {}).select("epoch", "loss", "val_loss")
+
+
 def epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per epoch of the two dropout networks: training loss, accuracy,
     precision, recall and the 200-threshold AUC, gathered in the same pass

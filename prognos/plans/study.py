@@ -28,6 +28,7 @@ from prognos.operators import summary as S
 from prognos.plans import cohort as cohort_jobs
 from prognos.plans import evaluation as eval_jobs
 from prognos.plans import models as model_jobs
+from prognos.plans.clinical import cases_with_outcome
 from prognos.session import new_run_path, pin
 from prognos.sources import tables
 
@@ -68,7 +69,9 @@ def _by_signature(configs: list[Row]) -> dict[str, list[Row]]:
 # -------------------------------------------------------------- holdout
 
 def _holdout_fit_scores(feats: DataFrame, width: int, row: Row) -> DataFrame:
-    """Fit one configuration on the training split and score every row."""
+    """Fit one configuration on the training split and score every row;
+    ``epochs`` is the number run, null for models without epochs."""
+    feats = feats.withColumn("epochs", F.lit(None).cast("int"))
     train_filter = F.col("split") == "train"
     if row.family == "logistic":
         weighted = model_jobs.with_balanced_weights(feats, train_filter) if row.balanced_weights \
@@ -81,11 +84,12 @@ def _holdout_fit_scores(feats: DataFrame, width: int, row: Row) -> DataFrame:
                                               row.learning_rate or 0.05)
     cfg = presets.network_config(row)
     trained = model_jobs.fit_network(feats, width, cfg, weighted=bool(row.balanced_weights))
-    return feats.withColumn("score", mlp.score_column(trained.params[0], "features"))
+    return feats.withColumns({"score": mlp.score_column(trained.params[0], "features"),
+                              "epochs": F.lit(trained.epochs_run.get(0)).cast("int")})
 
 
 def holdout_scores(split: DataFrame, configs: list[Row]) -> DataFrame:
-    """(model, case_id, split, label, score) of every configuration on every
+    """(model, epochs, case_id, split, label, score) of every configuration on every
     row, each distinct fit trained once on the training split."""
     prepared = {}
     out = None
@@ -97,7 +101,7 @@ def holdout_scores(split: DataFrame, configs: list[Row]) -> DataFrame:
                 split, numeric=not interactions, interactions=interactions)
         feats, width = prepared[first.feature_set]
         scored = pin(_holdout_fit_scores(feats, width, first).select(
-            "case_id", "split", "label", "score"))
+            "epochs", "case_id", "split", "label", "score"))
         for row in group:
             part = scored.withColumn("model", F.lit(row.name))
             out = part if out is None else out.unionByName(part)
@@ -124,6 +128,49 @@ def holdout_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_metrics(holdout_scores(split, configs), configs)
 
 
+def model_details(split: DataFrame, configs: list[Row]) -> DataFrame:
+    """Fit every configuration on the training split and describe it in full:
+    case numbers, class weights, epochs run, threshold (tuned on the validation
+    split or 0.5), and on the test split the confusion counts, the five metrics
+    and the ``report`` per class."""
+    scores = holdout_scores(split, configs)
+    group = ["model", "epochs"]
+    counts = pin(M.score_counts(scores.where("split != 'train'"), [*group, "split"]))
+    tuned = [r.name for r in configs if r.tuned_threshold]
+    validation = counts.where((F.col("split") == "validation") & F.col("model").isin(tuned))
+    thresholds = M.tune_threshold(validation, ["model"], "f1").select("model", F.col("threshold").alias("_t"))
+    group.append("threshold")
+    test = counts.where("split = 'test'").join(thresholds, "model", "left") \
+        .withColumn("threshold", F.coalesce("_t", F.lit(0.5)))
+    confusion = M.confusion(test, group, F.col("threshold"))
+    report = M.classification_report(confusion, ["model"]).groupBy("model").agg(
+        F.array_sort(F.collect_list(F.struct("entry", "precision", "recall", "f1", "support"))).alias("report"))
+
+    train = split.where("split = 'train'")
+    weights = {r.label: r.weight for r in P.class_weights(train).collect()}
+    n_train = train.count()
+    fits = split.sparkSession.createDataFrame(
+        [(r.name, n_train, *(weights.get(c) if r.balanced_weights else None for c in (0, 1))) for r in configs],
+        "model string, n_train bigint, weight_0 double, weight_1 double")
+    return fits.join(M.rates_from_confusion(confusion), "model") \
+        .join(M.roc_auc(test, ["model"], out_col="roc_auc"), "model").join(report, "model").select(
+            "model", "n_train", F.col("n").alias("n_test"), "weight_0", "weight_1", "epochs", "threshold",
+            "tn", "fp", "fn", "tp", *M.METRIC_NAMES, "report")
+
+
+def study_on_built_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The networks of the holdout study on the cases of the label files and
+    their clinical values. All details are saved as one JSON document."""
+    configs = [r for r in load_configs(spark, data_dir, with_dropout=False)
+               if r.family == "mlp" and r.feature_set == "onehot"]
+    cases = cases_with_outcome(spark, data_dir).select("case_id", L.TARGET, *L.MARKERS, FE.NUMERIC)
+    details = model_details(pin(SP.train_val_test_split(cases)), configs)
+    document = details.agg(F.collect_list(F.struct(*details.columns)).alias("models"))
+    path = new_run_path(spark, "study_on_built_table")
+    document.write.json(path)
+    return spark.read.schema(document.schema).json(path).select(F.inline("models")).drop("report")
+
+
 def dropout_holdout_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second study: the baseline network and the two dropout networks
     fitted on the training split, scored at 0.5 on validation and test; the

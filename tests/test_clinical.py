@@ -61,3 +61,13 @@ def test_a_site_is_scored_by_the_model_of_the_others(spark):
     both = scored.where("cohort = 'site1'").join(again, "case_id")
     assert scored.count() == cases.count() and {r.cohort for r in stats.collect()} == {"site0", "site1", "site2"}
     assert both.count() == again.count() == both.where("abs(score - again) < 1e-8").count() > 0
+
+
+def test_reports_on_delivered_tables(spark, odd):
+    sites = clinical.cross_site_validation(spark, odd).collect()
+    cases = distinct_cases(tables.cohort_cases(spark, odd))
+    assert {r.n + r.n_fit for r in sites} == {cases.count()}
+    assert len(sites) == cases.select("cohort").distinct().count()
+    lift = clinical.clinical_feature_lift(spark, odd).collect()
+    assert {r.feature_set for r in lift} == {"markers", "markers_clinical"}
+    assert len({(r.n_fit, r.n_test) for r in lift}) == 1 and all(0 <= r.roc_auc <= 1 for r in lift)

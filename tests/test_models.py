@@ -12,6 +12,7 @@ from prognos.models.baseline import pattern_rate_scores
 from prognos.models.mlp import NetworkConfig
 from prognos.operators import metrics as M
 from prognos.plans import models as jobs
+from tests.conftest import data_dir
 
 
 def _newton_logistic(x, y, w, C=1.0, iters=50):
@@ -180,3 +181,9 @@ def test_results_document_matches_parts(spark, sf):
     cv = evaluation.cv_summary(spark, sf).orderBy("model", "metric").collect()
     assert [(c.model, c.metric, c.n) for c in doc.cv] == [(c.model, c.metric, c.n) for c in cv]
     assert [h.model for h in doc.holdout] == sorted(h.model for h in doc.holdout)
+
+
+def test_loss_curve_runs_all_epochs(spark):
+    rows = jobs.baseline_loss_curve(spark, data_dir("sf0.001"), epochs=12).orderBy("epoch").collect()
+    assert [r.epoch for r in rows] == list(range(1, 13))
+    assert all(r.loss > 0 and r.val_loss > 0 for r in rows) and rows[-1].loss < rows[0].loss

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from prognos.operators import features as FE
 from prognos.operators.profile import distinct_cases
+from prognos.operators import splits as SP
 from prognos.plans import study
+from prognos.session import pin
 from tests.conftest import data_dir
 
 
@@ -47,6 +49,24 @@ def test_cv_scores_every_case_once_per_repeat(spark):
     assert long.select("metric").distinct().count() == 5
 
 
+def test_details_of_holdout_models(spark):
+    net = dict(family="mlp", hidden_layers=[4], l2=1e-4, max_epochs=3)
+    split = pin(SP.train_val_test_split(_cases(spark)))
+    configs = [_config(name="net", **net), _config(name="net_thr", tuned_threshold=True, **net),
+               _config(name="lr", balanced_weights=False)]
+    found = {r.model: r for r in study.model_details(split, configs).collect()}
+    plain, tuned, logistic = found["net"], found["net_thr"], found["lr"]
+    sizes = {r.split: r["count"] for r in split.groupBy("split").count().collect()}
+    for r in found.values():
+        assert r.n_train == sizes["train"] and r.n_test == sizes["test"] == r.tn + r.fp + r.fn + r.tp
+        assert abs(r.accuracy - (r.tn + r.tp) / r.n_test) < 1e-12
+        assert {e.entry: e.support for e in r.report}["1"] == r.fn + r.tp and len(r.report) == 4
+    deaths = split.where("split = 'train' and died_within_5_years = 1").count()
+    assert abs(plain.weight_1 - plain.n_train / (2 * deaths)) < 1e-12 and logistic.weight_1 is None
+    assert (plain.epochs, tuned.epochs, logistic.epochs) == (3, 3, None)
+    assert plain.roc_auc == tuned.roc_auc and plain.threshold == 0.5 != tuned.threshold
+
+
 def test_fold_statistics_use_training_folds_only(spark):
     cases = _cases(spark)
     rows = study.cv_rows(cases, k=3, repeats=1)
