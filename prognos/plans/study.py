@@ -30,7 +30,7 @@ from prognos.plans import evaluation as eval_jobs
 from prognos.plans import models as model_jobs
 from prognos.plans.clinical import cases_with_outcome
 from prognos.session import new_run_path, pin
-from prognos.sources import tables
+from prognos.sources import sinks, tables
 
 log = logging.getLogger(__name__)
 
@@ -335,6 +335,41 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return cv_fold_metrics(scores, thresholds)
 
 
+def model_scores_from_cv(spark: SparkSession, data_dir: str, configs: list[Row] | None = None,
+                         k: int = 5, repeats: int = 5) -> DataFrame:
+    """Out-of-fold scores of every configuration without dropout, or of
+    ``configs``. They are written as the ``model_scores`` table of a new data
+    folder, on which the evaluation jobs can run."""
+    return tables.model_scores(spark, _write_cv_scores(spark, data_dir, configs, k, repeats))
+
+
+def _write_cv_scores(spark: SparkSession, data_dir: str, configs: list[Row] | None, k: int, repeats: int) -> str:
+    """Write the scores; returns the new data folder."""
+    cases = P.distinct_cases(tables.cohort_cases(spark, data_dir))
+    # Tuned thresholds do not change scores.
+    untuned = [Row(**(r.asDict() | {"tuned_threshold": False}))
+               for r in configs or load_configs(spark, data_dir, with_dropout=False)]
+    scores, _ = cross_validation_scores(cases, untuned, k, repeats)
+    folder = new_run_path(spark, "cv_scores")
+    sinks.write_parquet(scores.select(
+        F.monotonically_increasing_id().alias("score_id"), "model", "repeat", "fold", F.lit("cv").alias("split"),
+        "case_id", "label", "score", F.current_timestamp().alias("scored_at")), tables.table_path(folder, "model_scores"))
+    return folder
+
+
+def fold_metrics_of_trained(spark: SparkSession, data_dir: str, configs: list[Row] | None = None,
+                            k: int = 5, repeats: int = 5) -> DataFrame:
+    """Cross-validated metrics of models trained here beside those of the logged
+    scores, all at threshold 0.5. The metrics per fold are also written."""
+    path = new_run_path(spark, "trained_fold_metrics")
+    sinks.write_parquet(eval_jobs.fold_metrics(spark, _write_cv_scores(spark, data_dir, configs, k, repeats)), path)
+    trained, logged = (
+        S.cv_summary(folds).select("model", "metric", *(F.col(c).alias(f"{side}_{c}") for c in ("n", "mean", "std")))
+        for side, folds in (("trained", spark.read.parquet(path)), ("logged", eval_jobs.fold_metrics(spark, data_dir))))
+    return trained.join(logged, ["model", "metric"], "full") \
+        .fillna(0, ["trained_n", "logged_n"]).withColumn("difference", F.col("trained_mean") - F.col("logged_mean"))
+
+
 def nested_threshold_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validation of the threshold-tuning configurations: per fold,
     fit on an inner 80 %, tune on the inner 20 %, apply that threshold to the

@@ -49,6 +49,22 @@ def test_cv_scores_every_case_once_per_repeat(spark):
     assert long.select("metric").distinct().count() == 5
 
 
+def test_trained_scores_feed_the_evaluation_jobs(spark):
+    folder = data_dir("sf0.001")
+    configs = [_config(name="logreg_bal"), _config(name="new", l2=0.1, tuned_threshold=True)]
+    scores = study.model_scores_from_cv(spark, folder, configs, k=3, repeats=2)
+    n = _cases(spark).count()
+    assert scores.count() == scores.select("score_id").distinct().count() == 4 * n
+    assert scores.select("model", "repeat", "case_id").distinct().count() == 4 * n
+    assert scores.dropna().where("score between 0 and 1 and split = 'cv'").count() == 4 * n
+
+    rows = {(r.model, r.metric): r for r in study.fold_metrics_of_trained(spark, folder, configs, 3, 2).collect()}
+    both, new, old = rows["logreg_bal", "roc_auc"], rows["new", "f1"], rows["gbt200", "recall"]
+    assert both.trained_n == 6 and both.difference == both.trained_mean - both.logged_mean
+    assert (new.trained_n, new.logged_n, new.logged_mean, new.difference) == (6, 0, None, None)
+    assert (old.trained_n, old.trained_mean, old.difference) == (0, None, None) and old.logged_n > 0
+
+
 def test_details_of_holdout_models(spark):
     net = dict(family="mlp", hidden_layers=[4], l2=1e-4, max_epochs=3)
     split = pin(SP.train_val_test_split(_cases(spark)))
