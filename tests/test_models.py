@@ -159,6 +159,25 @@ def test_tasks_train_independently(spark):
     assert all(r.a > 0.95 for r in acc)
 
 
+@pytest.mark.parametrize("shards", [4, 40])
+@pytest.mark.parametrize("rows", [9_999, 60_001])
+def test_steps_of_an_epoch_do_not_grow_with_the_shards(monkeypatch, rows, shards):
+    """A large shard takes whole mini-batches, however many shards there are."""
+    cfg, seen, step = NetworkConfig(hidden=(3,), batch_size=32), [], mlp.loss_and_grads
+
+    def counted(params, x, y, w, *more):
+        seen.append(w.sum())
+        return step(params, x, y, w, *more)
+
+    monkeypatch.setattr(mlp, "loss_and_grads", counted)
+    rng = np.random.default_rng(2)
+    start = mlp._flat(mlp._init_params(2, cfg.hidden, rng))
+    net = mlp._Optimiser(start, np.zeros_like(start), np.zeros_like(start))
+    x = rng.normal(size=(rows, 2))
+    mlp._train_rows(net, x, (x[:, 0] > 0).astype(float), np.ones(rows), cfg, shards, rng)
+    assert sum(seen) == rows and len(seen) <= rows / 32 + 1
+
+
 def test_baseline_network_beats_pattern_baseline(spark, sf):
     split = jobs.split_cases(spark, sf)
     base = pattern_rate_scores(split, F.col("split") == "train").where(F.col("split") == "test")
