@@ -4,6 +4,7 @@ stopping and multi-network training, on small tables built by the tests."""
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +50,20 @@ def test_logistic_matches_newton_solution(spark):
         assert np.max(np.abs(np.array([r.score for r in scored]) - want)) < 1e-6
 
 
+def test_a_batch_is_unpacked_once_for_all_its_fits(monkeypatch):
+    rng, made, zeros = np.random.default_rng(8), [], np.zeros
+    x, y, tasks = rng.normal(size=(1000, 3)), rng.integers(0, 2, 1000).astype(float), rng.integers(0, 40, 1000)
+    batch = pa.RecordBatch.from_pydict({"task": pa.array(tasks, pa.int32()), "features": x.tolist(),
+                                        "label": y, "weight": np.ones(1000)})
+    monkeypatch.setattr(logistic.np, "zeros", lambda shape, *more: made.append(np.prod(shape)) or zeros(shape, *more))
+    sums = list(logistic._step_sums([batch], {t: np.full(4, 0.1) for t in range(40)}))
+    assert len(sums) == 40 and sum(made) == 1000 * 4
+    for part in sums:
+        own = tasks == part.column("task")[0].as_py()
+        p = 1 / (1 + np.exp(-0.1 * (1 + x[own].sum(axis=1))))
+        assert np.allclose(part.column("value").to_numpy()[:4], np.c_[np.ones(own.sum()), x[own]].T @ (p - y[own]))
+
+
 def test_boosted_trees_learn_xor_per_task(spark):
     """Task 0 learns XOR, task 1 the opposite, task 2 has no training rows."""
     rng = np.random.default_rng(5)
