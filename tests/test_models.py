@@ -221,3 +221,12 @@ def test_loss_curve_runs_all_epochs(spark):
     rows = jobs.baseline_loss_curve(spark, data_dir("sf0.001"), epochs=12).orderBy("epoch").collect()
     assert [r.epoch for r in rows] == list(range(1, 13))
     assert all(r.loss > 0 and r.val_loss > 0 for r in rows) and rows[-1].loss < rows[0].loss
+
+
+def test_faded_moments_become_zero():
+    """Moments that shrink without end would reach the slow subnormal numbers."""
+    net = mlp._Optimiser(np.array([0.5, 0.0]), np.array([1e-20, -0.1]), np.array([1e-30, 1e-9]), 7)
+    after = net.copies(3).average()
+    assert np.allclose(after.weights, [0.5, 0.0]) and after.step == 7
+    assert after.mean[0] == 0 and after.square[0] == 0
+    assert np.allclose(after.mean[1], -0.1) and np.isclose(after.square[1], 1e-9, atol=0)
