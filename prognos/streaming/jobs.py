@@ -50,14 +50,15 @@ def cohort_upsert_stream(spark: SparkSession, source: str, root: str,
         empty_like(spark, tables.LABEL_SHARDS_SCHEMA))))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tagged = ops.tag_label_rows(batch).persist()
+        # Read twice rather than kept: whole rows take far more memory than the
+        # few columns that each step reads.
+        tagged = ops.tag_label_rows(batch)
         ops.quarantine_rows(tagged).write.mode("overwrite").parquet(
             f"{root}/quarantine/batch={batch_id:012d}")
         updates = ops.merge_wide(ops.good_rows(tagged))
         previous = table.latest_before(batch_id)
         stored = table.read(previous) if previous is not None else empty_wide
         table.write(ops.upsert_wide(stored, updates), batch_id)
-        tagged.unpersist()
 
     stream = _stream_source(spark, source, "label_shards", max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(apply), f"{root}/_checkpoint")
