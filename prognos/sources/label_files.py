@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prognos.session import pin
+from prognos.session import new_run_path
+from prognos.sources.sinks import write_parquet
 
 # Cohort, attribute and shard within a path such as .../CRC001_kras_status_train.csv
 ORIGIN = r"([^/=_]+)_([^/]+)_(train|validate|test)(?=[./])"
@@ -32,10 +33,13 @@ def read_label_files(spark: SparkSession, folder: str, origin: str = ORIGIN) ->
     could number other rows alike.
     """
     rows = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv", **CSV_OPTIONS).csv(folder)
-    rows = pin(rows.select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("id"),
-                           "case_id", "label"))
-    first = rows.groupBy("file").agg(F.min("id").alias("first"))
-    return rows.join(first, "file").select(
-        *(F.regexp_extract("file", origin, i + 1).alias(name) for i, name in enumerate(["cohort", "attribute", "shard"])),
-        (F.col("id") - F.col("first") + 1).alias("row_number"),
+    path = write_parquet(rows.select(F.col("_metadata.file_path").alias("file"),
+                                     F.monotonically_increasing_id().alias("id"), "case_id", "label"),
+                         new_run_path(spark, "label_file_rows"))
+    rows = spark.read.parquet(path)
+    # What holds for a whole file is found once per file.
+    files = rows.groupBy("file").agg(F.min("id").alias("first")).select("file", "first", *(
+        F.regexp_extract("file", origin, i + 1).alias(name) for i, name in enumerate(["cohort", "attribute", "shard"])))
+    return rows.join(F.broadcast(files), "file").select(
+        "cohort", "attribute", "shard", (F.col("id") - F.col("first") + 1).alias("row_number"),
         *(F.when(F.col(c) != "", F.col(c)).alias(c) for c in ("case_id", "label")))
