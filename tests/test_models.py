@@ -230,3 +230,21 @@ def test_faded_moments_become_zero():
     assert np.allclose(after.weights, [0.5, 0.0]) and after.step == 7
     assert after.mean[0] == 0 and after.square[0] == 0
     assert np.allclose(after.mean[1], -0.1) and np.isclose(after.square[1], 1e-9, atol=0)
+
+
+def test_alike_rows_share_the_steps_of_a_large_network(spark, monkeypatch):
+    """A network with more rows than MOST_ROWS trains on fewer, which stand for all of them."""
+    monkeypatch.setattr(mlp, "MOST_ROWS", 500)
+    counted = mlp._counted(spark.range(20_000).select(
+        F.lit(0).alias("task"), (F.col("id") % 10 == 0).alias("monitor"), (F.col("id") % 3 == 0).cast("double").alias("label"),
+        F.lit(2.0).alias("weight"), F.lit(1).alias("n"),
+        F.array((F.col("id") % 7).cast("double"), F.col("id") * 1e-7).alias("features")), 2)
+    rows, sizes = mlp._dealt_rows(counted)
+    training, watched = (rows.where(F.col("monitor") == m) for m in (False, True))
+    assert sizes == [training.count()] and 500 <= sizes[0] < 600
+    whole = spark.range(20_000).where("id % 10 != 0")
+    share = whole.where("id % 3 = 0").count() / whole.count()
+    found = training.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label")),
+                         F.sum(F.col("weight") * F.col("features")[1])).first()
+    assert np.allclose(found, [2 * sizes[0], 2 * sizes[0] * share, 2 * sizes[0] * whole.agg(F.avg("id")).first()[0] * 1e-7])
+    assert watched.agg(F.sum("weight")).first()[0] == 2 * 2_000
