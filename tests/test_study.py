@@ -111,3 +111,16 @@ def test_held_out_rows_do_not_change_their_folds_statistics(spark):
                         "tmb_mean", "tmb_std").first()
 
     assert fold0(cases) == fold0(changed)
+
+
+def test_alike_cases_are_counted_for_all_fits(spark):
+    """Ten times the cases give the same counted rows, with ten times the numbers."""
+    cases = _cases(spark).withColumn("tmb", F.when(F.col("case_id").endswith("3"), float("nan")).otherwise(F.col("tmb")))
+    rows = study.cv_rows(cases, k=3, repeats=1).where("role = 'train'")
+    once, often = (study.counted_cases(r) for r in (rows, rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(10))))))
+    assert often.count() == once.count() < rows.count()
+    assert often.agg(F.sum("cases")).first()[0] == 10 * rows.count()
+    total = once.agg(F.sum(F.col("tmb") * F.col("cases"))).first()[0]
+    assert abs(total / rows.where("not isnan(tmb)").agg(F.sum("tmb")).first()[0] - 1) < 1e-9
+    parts = rows.groupBy("task", "inner").agg(F.avg(F.col("watched").cast("double")).alias("share")).collect()
+    assert len(parts) == 6 and all(0.14 < r.share < 0.18 for r in parts)
