@@ -114,3 +114,15 @@ def test_folds_ignore_partitioning(spark, sf):
     a = {(r.case_id, r.repeat): r.fold for r in SP.repeated_stratified_kfold(cases.repartition(2)).collect()}
     b = {(r.case_id, r.repeat): r.fold for r in SP.repeated_stratified_kfold(cases.repartition(13)).collect()}
     assert a == b
+
+
+def test_split_neither_sorts_nor_shuffles_the_table(spark):
+    """Only the last row held out is looked for; sizes stay exact where ids repeat."""
+    cases = spark.range(400).select(F.concat(F.lit("C"), F.col("id") % 3).alias("case_id"),
+                                    (F.col("id") % 4 == 0).cast("int").alias("died_within_5_years"))
+    for frame in (cases, cases.withColumn("case_id", F.monotonically_increasing_id().cast("string"))):
+        parts = SP.stratified_split(frame, 0.15)
+        found = {tuple(r) for r in parts.groupBy("part", "died_within_5_years").count().collect()}
+        assert found == {("holdout", 1, 15), ("holdout", 0, 45), ("train", 1, 85), ("train", 0, 255)}
+    plan = parts._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "Exchange hashpartitioning" not in plan
