@@ -248,3 +248,18 @@ def test_alike_rows_share_the_steps_of_a_large_network(spark, monkeypatch):
                          F.sum(F.col("weight") * F.col("features")[1])).first()
     assert np.allclose(found, [2 * sizes[0], 2 * sizes[0] * share, 2 * sizes[0] * whole.agg(F.avg("id")).first()[0] * 1e-7])
     assert watched.agg(F.sum("weight")).first()[0] == 2 * 2_000
+
+
+def test_loss_of_an_epoch_is_taken_once(monkeypatch):
+    """The steps of an epoch need gradients only; its loss is that of all batches."""
+    rng, cfg = np.random.default_rng(3), mlp.NetworkConfig(hidden=(4,), batch_size=10, learning_rate=0.0)
+    x = rng.normal(size=(1_000, 3)).astype(np.float32)
+    y, w = (x[:, 0] > 0).astype(np.float32), np.ones(1_000, np.float32)
+    start = mlp._flat(mlp._init_params(3, cfg.hidden, rng))
+    calls, log_loss = [], mlp._log_loss
+    monkeypatch.setattr(mlp, "_log_loss", lambda p, y: calls.append(len(y)) or log_loss(p, y))
+    _, sums = mlp._train_rows(mlp._Optimiser(start, 0 * start, 0 * start), x, y, w, cfg, 1, rng)
+    assert calls == [1_000]
+    params = mlp._shaped(start, 3, cfg.hidden)
+    parts = [mlp.loss_and_grads(params, x[i:i + 10], y[i:i + 10], w[i:i + 10], cfg)[0] for i in range(0, 1_000, 10)]
+    assert abs(sums[0] - 10 * sum(parts)) < 1e-2
